@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "creditlens",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if (master or "").startswith("local"):
+        conf["spark.driver.memory"] = "8g"
+        conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in conf.items():
