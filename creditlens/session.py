@@ -65,3 +65,29 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one job's output."""
     path = os.path.join(shared_dir(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_shipped: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Arrow-batched Python stages (``mapInPandas``, ``applyInPandas``) run in
+    worker processes that may not have the package installed; the package
+    is zipped on the driver and distributed with ``SparkContext.addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    import zipfile
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="creditlens-lib-"), "creditlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join("creditlens", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _shipped.add(id(sc))
