@@ -70,6 +70,18 @@ def rebalance(train_vec: DataFrame, over_ratio: float | None, under_ratio: float
     return out
 
 
+def sized_partitions(data: DataFrame, n_features: int, target_bytes: int = 64 << 20) -> DataFrame:
+    """Repartition training rows so that each partition holds about ``target_bytes`` of features.
+
+    Iterative learners run several jobs per iteration over the cached rows;
+    partitions sized to the data keep tasks busy on large inputs and avoid
+    scheduling many near-empty tasks on small ones.
+    """
+    rows = data.count()
+    parts = max(1, int(rows * (n_features + 4) * 8 // target_bytes) + 1)
+    return data.repartition(parts)
+
+
 def probability_of_default(df: DataFrame, col: str = "probability") -> DataFrame:
     return df.withColumn("p1", vector_to_array(col)[1])
 
@@ -116,7 +128,7 @@ def fit_chain(features: DataFrame, name: str, estimator_factory, params: dict,
         data = sampling.with_weights(data, LABEL, "weight")
     elif weights == "positive":
         data = data.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)))
-    data = data.withColumn("label", F.col(LABEL).cast("double")).persist()
+    data = sized_partitions(data.withColumn("label", F.col(LABEL).cast("double")), len(pre.features)).persist()
     est = estimator_factory()
     if weights != "none":
         est = est.setWeightCol("weight")
