@@ -6,7 +6,7 @@ what each rollup returns; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from creditlens.sources.schemas import (APPLICATION_TRAIN, BUREAU, INSTALLMENTS_PAYMENTS,
+from creditlens.sources.schemas import (APPLICATION_TEST, APPLICATION_TRAIN, BUREAU, INSTALLMENTS_PAYMENTS,
                                         PREVIOUS_APPLICATION)
 
 
@@ -26,8 +26,12 @@ def _finite(expr: str) -> str:
     return f"CASE WHEN isfinite({expr}) THEN {expr} END"
 
 
-CURATED_APPLICATION_SQL = f"""
-SELECT SK_ID_CURR, TARGET, AMT_ANNUITY,
+def curated_application_sql(table: str = "application_train") -> str:
+    """The twelve applicant features of one application table."""
+    schema = APPLICATION_TRAIN if table == "application_train" else APPLICATION_TEST
+    target = "TARGET" if table == "application_train" else "CAST(NULL AS INTEGER) AS TARGET"
+    return f"""
+SELECT SK_ID_CURR, {target}, AMT_ANNUITY,
        NULLIF(DAYS_EMPLOYED, 365243) AS DAYS_EMPLOYED,
        DAYS_ID_PUBLISH, REGION_RATING_CLIENT_W_CITY, HOUR_APPR_PROCESS_START,
        CASE WHEN -DAYS_BIRTH / 365 < 27 THEN 1 WHEN -DAYS_BIRTH / 365 < 40 THEN 2
@@ -42,10 +46,13 @@ SELECT SK_ID_CURR, TARGET, AMT_ANNUITY,
             WHEN 'Secondary / secondary special' THEN 1 WHEN 'Incomplete higher' THEN 2
             WHEN 'Higher education' THEN 3 WHEN 'Academic degree' THEN 4 END
             AS NAME_EDUCATION_TYPE_CATed
-FROM application_train
-WHERE {_null_share(APPLICATION_TRAIN)} < 0.4
+FROM {table}
+WHERE {_null_share(schema)} < 0.4
 """
 
+
+CURATED_APPLICATION_SQL = curated_application_sql()
+
 CURATED_BUREAU_SQL = f"""
 SELECT SK_ID_CURR,
        avg(DAYS_CREDIT) AS BURO_DAYS_CREDIT_MEAN,
@@ -135,10 +142,16 @@ SELECT SK_ID_CURR,
 FROM credit_card_balance GROUP BY SK_ID_CURR
 """
 
-CURATED_FEATURES_SQL = f"""
-WITH a AS ({CURATED_APPLICATION_SQL}), b AS ({CURATED_BUREAU_SQL}), p AS ({CURATED_PREVIOUS_SQL}),
+
+def curated_features_sql(table: str = "application_train") -> str:
+    """Id, label and the 48 features of one application table, joined to the five rollups."""
+    return f"""
+WITH a AS ({curated_application_sql(table)}), b AS ({CURATED_BUREAU_SQL}), p AS ({CURATED_PREVIOUS_SQL}),
      s AS ({CURATED_POS_SQL}), i AS ({CURATED_INSTALLMENTS_SQL}), c AS ({CURATED_CARD_SQL})
 SELECT * FROM a
 LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR) LEFT JOIN s USING (SK_ID_CURR)
 LEFT JOIN i USING (SK_ID_CURR) LEFT JOIN c USING (SK_ID_CURR)
 """
+
+
+CURATED_FEATURES_SQL = curated_features_sql()
