@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,7 +304,7 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str],
     means = df.agg(*[F.avg(F.col(quote(c)).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     centred = df.select(*[(F.col(quote(c)).cast("double") - F.lit(means[f"m{i}"] or 0.0)).alias(f"c{i}")
                           for i, c in enumerate(cols)])
-    ship_library(SparkSession.getActiveSession())
+    ship_library(df.sparkSession)
     partial = centred.mapInPandas(_moment_partials(p, pairs), _MOMENT_SCHEMA)
     tot = partial.groupBy("i", "j").agg(
         *[F.sum(k).alias(k) for k in ["n", "sx", "sy", "sxx", "syy", "sxy"]],

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,7 +126,7 @@ def nearest_neighbours(points: DataFrame, id_col: str, vec_col: str, k: int = 5,
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     as_base = tagged.select(F.lit(0).alias("_role"), "_id", "_v", F.col("_blk").alias("_i"), other.alias("_j"))
     as_cand = tagged.select(F.lit(1).alias("_role"), "_id", "_v", other.alias("_i"), F.col("_blk").alias("_j"))
-    ship_library(SparkSession.getActiveSession())
+    ship_library(points.sparkSession)
     cands = as_base.unionByName(as_cand).groupBy("_i", "_j").applyInPandas(_block_knn(k), _KNN_SCHEMA)
     w = Window.partitionBy("base").orderBy("dist", "neighbour")
     return cands.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k) \

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import numpy as np
@@ -14,7 +15,7 @@ from creditlens.plans import curated, training
 from creditlens.plans.feature_jobs import feature_table
 from creditlens.plans.profile_jobs import quantile_profile
 from creditlens.plans.tables import load
-from creditlens.session import new_output_dir, ship_library
+from creditlens.session import new_output_dir, shared_dir, ship_library
 from creditlens.sources.model_store import check_signature, load_model
 from creditlens.sources.run_log import read_log
 
@@ -263,14 +264,15 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
     names = _names(chain)
     imp = chain.classifier.featureImportances.toArray()
     ranked = [names[i] for i in sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))]
-    rows = []
-    for n in sizes:
+    def refit(n: int) -> tuple:
         chosen = ranked[:min(n, len(ranked))]
-        refit = training.fit_chain(chain.split.drop("split"), f"production_top{n}", training.production_estimator(),
-                                   dict(training.PRODUCTION_GBT), over_ratio=0.1, under_ratio=0.5,
-                                   weights="positive", feature_names=chosen, split=chain.split)
-        rep = refit.report().filter(F.col("split") == "test").first()
-        rows.append((n, chosen, rep["f2"], rep["cost_score"], rep["recall"]))
+        chain_n = training.fit_chain(chain.split.drop("split"), f"production_top{n}", training.production_estimator(),
+                                     dict(training.PRODUCTION_GBT), over_ratio=0.1, under_ratio=0.5,
+                                     weights="positive", feature_names=chosen, split=chain.split)
+        rep = chain_n.report().filter(F.col("split") == "test").first()
+        return (n, chosen, rep["f2"], rep["cost_score"], rep["recall"])
+
+    rows = training.parallel_fits(refit, list(sizes))
     out = spark.createDataFrame(rows, "n_features int, features array<string>, test_f2 double, "
                                       "test_cost_score double, test_recall double")
     path = new_output_dir(spark, "selected-features")
@@ -288,11 +290,12 @@ def _fold_models(spark: SparkSession, folder: str) -> dict:
     def build():
         ft = feature_table(spark, folder).filter(F.col(LABEL).isNotNull())
         folded = sampling.stratified_folds(ft, LABEL, ID, 5, 42).persist()
-        chains = []
-        for k in range(5):
+        def fit_fold(k: int) -> training.FittedChain:
             split = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
-            chains.append(training.fit_chain(ft, f"fold{k}", training.production_estimator(**OOF_GBT), dict(OOF_GBT),
-                                             split=split))
+            return training.fit_chain(ft, f"fold{k}", training.production_estimator(**OOF_GBT), dict(OOF_GBT),
+                                      split=split)
+
+        chains = training.parallel_fits(fit_fold, list(range(5)), workers=5)
         return training.FittedChain("oof", chains[0].pre, None, chains[0].model, folded, dict(OOF_GBT), 0.0,
                                     extra={"chains": chains, "folded": folded})
     return training._memo(spark, folder, "oof", build).extra
@@ -401,7 +404,7 @@ def _learning_curve(spark: SparkSession, chain: training.FittedChain) -> list[tu
                 margin = margin + w * t.value[node]
                 out.append(pd.DataFrame({"split": pdf["split"], LABEL: pdf[LABEL], "round": r, "score": margin}))
             yield pd.concat(out)
-    ship_library(SparkSession.getActiveSession())
+    ship_library(spark)
     curve = arrays.mapInPandas(run, f"split string, {LABEL} int, round int, score double")
     curve = curve.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-2 * F.col("score"))))
     auc = metrics.ranking_auc(curve, LABEL, "score", ["split", "round"]).collect()
@@ -413,6 +416,22 @@ GRID = [dict(maxIter=m, maxDepth=d, stepSize=s, subsamplingRate=0.8, over=o, und
         for m in (20, 40) for d in (2, 3) for s in (0.1,) for o, u in ((0.1, 0.5), (0.2, None))]
 
 
+def grid_results_path(spark: SparkSession, folder: str) -> str:
+    """Per-fold results of the search, one folder per candidate, kept across runs for resuming."""
+    import hashlib
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "grid-results", digest)
+
+
+def _finished_candidates(spark: SparkSession, path: str) -> set[int]:
+    """Candidates whose fold scores are already stored (each candidate is written whole)."""
+    try:
+        done = spark.read.parquet(path).select("candidate_id").distinct().collect()
+    except Exception:
+        return set()
+    return {r["candidate_id"] for r in done}
+
+
 def grid_search_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate a grid of boosting and rebalancing settings by F2 on the training split.
 
@@ -428,9 +447,11 @@ def _grid(spark: SparkSession, folder: str) -> dict:
         prod = training.production_chain(spark, folder)
         train = prod.split.filter(F.col("split") == "train").drop("split")
         folded = sampling.stratified_folds(train, LABEL, ID, 5, 42).persist()
-        results_path = new_output_dir(spark, "grid-results")
-        for cid, params in enumerate(GRID):
+        results_path = grid_results_path(spark, folder)
+        def run_candidate(cid: int) -> None:
+            params = GRID[cid]
             est_params = {k: v for k, v in params.items() if k not in ("over", "under")}
+            rows = []
             for k in range(5):
                 split = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
                 chain = training.fit_chain(train, f"cand{cid}", training.production_estimator(**est_params), params,
@@ -440,12 +461,15 @@ def _grid(spark: SparkSession, folder: str) -> dict:
                 rep = chain.report().collect()
                 score_seconds = time.time() - t0
                 f2 = {r["split"]: r["f2"] for r in rep}
-                spark.createDataFrame([(cid, k, f2.get("test"), f2.get("train"), chain.fit_seconds, score_seconds,
-                                        {a: str(b) for a, b in params.items()})],
-                                      "candidate_id int, fold int, test_f2 double, train_f2 double, "
-                                      "fit_seconds double, score_seconds double, params map<string,string>") \
-                    .write.mode("append").parquet(results_path)
-        res = spark.read.parquet(results_path)
+                rows.append((cid, k, f2.get("test"), f2.get("train"), chain.fit_seconds, score_seconds,
+                             {a: str(b) for a, b in params.items()}))
+            spark.createDataFrame(rows, "candidate_id int, fold int, test_f2 double, train_f2 double, "
+                                        "fit_seconds double, score_seconds double, params map<string,string>") \
+                .write.mode("overwrite").parquet(os.path.join(results_path, f"candidate={cid}"))
+
+        done = _finished_candidates(spark, results_path)
+        training.parallel_fits(run_candidate, [c for c in range(len(GRID)) if c not in done])
+        res = spark.read.parquet(results_path).drop("candidate")
         summary = res.groupBy("candidate_id").agg(
             F.first("params").alias("params"), F.avg("test_f2").alias("mean_test_f2"),
             F.stddev_pop("test_f2").alias("std_test_f2"), F.avg("train_f2").alias("mean_train_f2"),
@@ -457,8 +481,14 @@ def _grid(spark: SparkSession, folder: str) -> dict:
         path = new_output_dir(spark, "grid-summary")
         summary.write.parquet(path)
         summary = spark.read.parquet(path)
+        best_id = summary.orderBy("rank", "candidate_id").first()["candidate_id"]
+        best = GRID[best_id]
+        refit = training.fit_chain(train, f"grid_best_{best_id}", training.production_estimator(
+            **{k: v for k, v in best.items() if k not in ("over", "under")}), best,
+            over_ratio=best["over"], under_ratio=best["under"], weights="positive",
+            split=train.withColumn("split", F.lit("train")))
         return training.FittedChain("grid", prod.pre, None, prod.model, summary, {}, 0.0,
-                                    extra={"summary": summary})
+                                    extra={"summary": summary, "best": refit})
     return training._memo(spark, folder, "grid", build).extra
 
 

@@ -162,6 +162,17 @@ def forest_estimator(trees: int = 100, depth: int = 10, split_size: int = 20, se
                                           minInstancesPerNode=max(1, split_size // 2), seed=seed)
 
 
+def parallel_fits(fit, items: list, workers: int = 4) -> list:
+    """Run independent fits from a small pool of driver threads.
+
+    Each fit is a sequence of Spark jobs; running several at once keeps the
+    cluster busy while one fit waits on its driver-side steps.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fit, items))
+
+
 _chains: dict[tuple, FittedChain] = {}
 _lock = threading.Lock()
 
@@ -187,7 +198,7 @@ def production_chain(spark: SparkSession, folder: str) -> FittedChain:
         ft = feature_table(spark, folder)
         chain = fit_chain(ft, "production_gbt", production_estimator(), dict(PRODUCTION_GBT),
                           over_ratio=0.1, under_ratio=0.5, weights="positive")
-        chain.path = save_model(chain.model, new_output_dir(spark, "production-model"), ft.select(
+        chain.path = save_model(spark, chain.model, new_output_dir(spark, "production-model"), ft.select(
             *curated.FEATURES).schema)
         chain.run_id = log_run(spark, "production_gbt", {**PRODUCTION_GBT, "over_sampling": 0.1,
                                                          "under_sampling": 0.5, "positive_weight": POSITIVE_WEIGHT},
