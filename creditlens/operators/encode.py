@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.operators.clean import quote, string_columns
-from creditlens.operators.profile import _lit_name, stack_wide, unpivot_as_text
+from creditlens.operators.profile import _lit_name, unpivot_as_text
+from creditlens.operators.quantiles import exact_quantile_columns, exact_quantiles
 
 
 def rare_category_map(df: DataFrame, columns: Sequence[str], threshold: float = 0.03) -> DataFrame:
@@ -164,13 +165,16 @@ class ImputeScale:
 def fit_impute_scale(df: DataFrame, features: Sequence[str], approx: bool = False) -> ImputeScale:
     """Exact medians (the mean of the two middle values when even), then mean and population std.
 
-    Two aggregations over the training rows; all-NULL features are skipped.
-    ``approx=True`` uses ``percentile_approx`` for very large inputs.
+    Medians come from the bounded two-pass quantile operator; all-NULL
+    features are skipped. ``approx=True`` uses a single sketch pass instead.
     """
     feats = list(features)
-    med = (lambda x: F.percentile_approx(x, 0.5, 100000)) if approx else (lambda x: F.median(x))
-    row = df.agg(*[med(F.col(quote(c)).cast("double")).alias(f"m{i}") for i, c in enumerate(feats)]).first()
-    medians = {c: row[f"m{i}"] for i, c in enumerate(feats)}
+    if approx:
+        row = df.agg(*[F.percentile_approx(F.col(quote(c)).cast("double"), 0.5, 100000).alias(f"m{i}")
+                       for i, c in enumerate(feats)]).first()
+        medians = {c: row[f"m{i}"] for i, c in enumerate(feats)}
+    else:
+        medians = {c: q[0] for c, q in exact_quantile_columns(df, feats, [0.5]).items()}
     kept = [c for c in feats if medians[c] is not None]
     skipped = [c for c in feats if medians[c] is None]
     if not kept:
@@ -238,8 +242,8 @@ def monomials(names: Sequence[str], degree: int = 3) -> list[tuple[str, tuple[in
 
 def polynomial_terms(df: DataFrame, key: str, inputs: Sequence[str], degree: int = 3) -> DataFrame:
     """Long ``(key, term, value)`` rows of every monomial of the median-imputed inputs."""
-    row = df.agg(*[F.median(F.col(quote(c)).cast("double")).alias(f"m{i}") for i, c in enumerate(inputs)]).first()
-    filled = [F.coalesce(F.col(quote(c)).cast("double"), F.lit(row[f"m{i}"])) for i, c in enumerate(inputs)]
+    med = exact_quantile_columns(df, list(inputs), [0.5])
+    filled = [F.coalesce(F.col(quote(c)).cast("double"), F.lit(med[c][0])) for c in inputs]
     terms = []
     for name, combo in monomials(inputs, degree):
         value = F.lit(1.0)
@@ -251,11 +255,14 @@ def polynomial_terms(df: DataFrame, key: str, inputs: Sequence[str], degree: int
 
 def quantile_edges(df: DataFrame, features: Sequence[str], probs: Sequence[float] = (0, 0.25, 0.5, 0.75, 1)
                    ) -> DataFrame:
-    """Exact interpolated quantiles of each column as a ``(feature, edges)`` table (one aggregation)."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    wide = df.agg(*[F.percentile(F.col(quote(c)).cast("double"), arr).alias(f"q{i}")
-                    for i, c in enumerate(features)])
-    return stack_wide(wide, features, ["q"], key="feature").select("feature", F.col("q").alias("edges"))
+    """Exact interpolated quantiles of each column as a ``(feature, edges)`` table."""
+    parts = ", ".join(f"{_lit_name(c)}, CAST({quote(c)} AS DOUBLE)" for c in features)
+    long = df.selectExpr(f"stack({len(features)}, {parts}) as (feature, v)")
+    q = exact_quantiles(long, ["feature"], "v", probs)
+    names = df.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    edges = q.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("p", "quantile"))).alias("_e"))
+    return names.join(edges, "feature", "left").select(
+        "feature", F.transform("_e", lambda e: e["quantile"]).alias("edges"))
 
 
 def profile_intervals(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.operators.quantiles import exact_quantiles
+
 
 def predicted_class(probability: str | Column, threshold: float = 0.5) -> Column:
     p = F.col(probability) if isinstance(probability, str) else probability
@@ -98,13 +100,15 @@ def error_tags(df: DataFrame, label: str, probability: str, threshold: float = 0
     c = predicted_class(probability, threshold)
     tag = (F.when((y == 1) & (c == 1), "TP").when((y == 0) & (c == 1), "FP")
            .when((y == 0) & (c == 0), "TN").otherwise("FN"))
-    p = F.col(probability)
-    q = F.percentile(p, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return df.groupBy(tag.alias("tag")).agg(
+    tagged = df.select(tag.alias("tag"), F.col(probability).alias("_p"))
+    p = F.col("_p")
+    stats = tagged.groupBy("tag").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"),
-        F.min(p).alias("min"), q.alias("_q"), F.max(p).alias("max")
-    ).select("tag", "n_rows", "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-             F.col("_q")[2].alias("p75"), "max")
+        F.min(p).alias("min"), F.max(p).alias("max"))
+    q = exact_quantiles(tagged, ["tag"], "_p", [0.25, 0.5, 0.75]).groupBy("tag").agg(
+        *[F.max(F.when(F.col("p") == v, F.col("quantile"))).alias(n) for v, n in ((0.25, "p25"), (0.5, "p50"),
+                                                                               (0.75, "p75"))])
+    return stats.join(q, "tag", "left").select("tag", "n_rows", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 class WeightedFScore(Evaluator):

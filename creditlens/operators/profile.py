@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.operators.clean import missing_percentages, numeric_columns, quote, string_columns
+from creditlens.operators.quantiles import exact_quantiles
 from creditlens.session import ship_library
 
 
@@ -51,14 +52,16 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     for i, c in enumerate(cols):
         x = F.col(quote(c)).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
-    long = stack_wide(df.agg(*aggs), cols, ["n", "mean", "std", "min", "q", "max"])
-    return long.select(
+                 F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    moments = stack_wide(df.agg(*aggs), cols, ["n", "mean", "std", "min", "max"])
+    parts = ", ".join(f"{_lit_name(c)}, CAST({quote(c)} AS DOUBLE)" for c in cols)
+    long = df.selectExpr(f"stack({len(cols)}, {parts}) as (column_name, v)")
+    q = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name)
+          for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+    return moments.join(q, "column_name", "left").select(
         "column_name", F.col("n").cast("long").alias("count"), "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+        F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min", "p25", "p50", "p75", "max")
 
 
 def unpivot_as_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

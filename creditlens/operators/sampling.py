@@ -23,7 +23,7 @@ def seeded_hash(seed: int, key: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key) if isinstance(key, str) else key)
 
 
-def class_ranks(df: DataFrame, label: str, key: str, seed: int, bucket_bits: int = 12,
+def class_ranks(df: DataFrame, label: str, key: str, seed: int, bucket_bits: int = 16,
                 rank_name: str = "_rank") -> DataFrame:
     """Add the 1-based rank of each row within its class in seeded-hash order."""
     h = seeded_hash(seed, key)

@@ -34,7 +34,6 @@ def peer_income_stats(spark: SparkSession, folder: str) -> DataFrame:
         safe_div("AMT_CREDIT", "AMT_ANNUITY").alias("CREDIT_TO_ANNUITY"))
     keys = ["ORGANIZATION_TYPE", "NAME_EDUCATION_TYPE", "OCCUPATION_TYPE", "AGE_RANGE", "CODE_GENDER"]
     stats = {
-        "GROUP_EXT_SOURCES_MEDIAN": F.median("EXT_SOURCES_MEAN"),
         "GROUP_EXT_SOURCES_STD": F.stddev_samp("EXT_SOURCES_MEAN"),
         "GROUP_INCOME_MEAN": F.avg("AMT_INCOME_TOTAL"),
         "GROUP_INCOME_STD": F.stddev_samp("AMT_INCOME_TOTAL"),
@@ -44,14 +43,15 @@ def peer_income_stats(spark: SparkSession, folder: str) -> DataFrame:
         "GROUP_ANNUITY_MEAN": F.avg("AMT_ANNUITY"),
         "GROUP_ANNUITY_STD": F.stddev_samp("AMT_ANNUITY"),
     }
-    return history.peer_statistics(rows, keys, stats).select(ID, *stats)
+    out = history.peer_statistics(rows, keys, stats, {"GROUP_EXT_SOURCES_MEDIAN": "EXT_SOURCES_MEAN"})
+    return out.select(ID, "GROUP_EXT_SOURCES_MEDIAN", *stats)
 
 
 def income_by_organization(spark: SparkSession, folder: str) -> DataFrame:
     """Median income of the applicant's organisation type."""
     apps = _applications(spark, folder).select(ID, "ORGANIZATION_TYPE", "AMT_INCOME_TOTAL")
-    return history.peer_statistics(apps, ["ORGANIZATION_TYPE"],
-                                   {"NEW_INC_BY_ORG": F.median("AMT_INCOME_TOTAL")}).select(ID, "NEW_INC_BY_ORG")
+    return history.peer_statistics(apps, ["ORGANIZATION_TYPE"], {},
+                                   {"NEW_INC_BY_ORG": "AMT_INCOME_TOTAL"}).select(ID, "NEW_INC_BY_ORG")
 
 
 def document_flag_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,22 +135,24 @@ def recent_loan_rollup(spark: SparkSession, folder: str, months: int = 12) -> Da
     return agg
 
 
-def payment_shape_stats(spark: SparkSession, folder: str, exact: bool = True) -> DataFrame:
+def payment_shape_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Median, interquartile range, skewness and excess kurtosis of each applicant's payments.
 
-    ``exact`` uses interpolated percentiles whose per-applicant state grows
-    with the applicant's distinct payment amounts; ``exact=False`` bounds it
-    with ``percentile_approx`` for very heavy applicants.
+    Moments come from one aggregation; the quartiles from the bounded
+    two-pass quantile operator, so an applicant holding a large share of all
+    payments is never gathered into one task.
     """
+    from creditlens.operators.quantiles import exact_quantiles
     inst = load(spark, folder, "installments_payments").filter(F.col("AMT_PAYMENT").isNotNull())
     x = F.col("AMT_PAYMENT")
-    q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-         else F.percentile_approx(x, [0.25, 0.5, 0.75], 100000))
-    agg = inst.groupBy(ID).agg(q.alias("_q"), F.skewness(x).alias("PAY_SKEW"), F.kurtosis(x).alias("PAY_KURT"),
-                               F.var_pop(x).alias("_m2"))
-    return agg.select(ID, F.col("_q")[1].alias("PAY_MEDIAN"), (F.col("_q")[2] - F.col("_q")[0]).alias("PAY_IQR"),
-                      F.when(F.col("_m2") > 0, F.col("PAY_SKEW")).alias("PAY_SKEW"),
-                      F.when(F.col("_m2") > 0, F.col("PAY_KURT")).alias("PAY_KURT"))
+    moments = inst.groupBy(ID).agg(F.skewness(x).alias("_skew"), F.kurtosis(x).alias("_kurt"),
+                                   F.var_pop(x).alias("_m2"))
+    q = exact_quantiles(inst, [ID], "AMT_PAYMENT", [0.25, 0.5, 0.75]).groupBy(ID).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "_q1"), (0.5, "_q2"),
+                                                                               (0.75, "_q3"))])
+    return moments.join(q, ID).select(ID, F.col("_q2").alias("PAY_MEDIAN"), (F.col("_q3") - F.col("_q1")).alias("PAY_IQR"),
+                                      F.when(F.col("_m2") > 0, F.col("_skew")).alias("PAY_SKEW"),
+                                      F.when(F.col("_m2") > 0, F.col("_kurt")).alias("PAY_KURT"))
 
 
 def latest_bureau_values(spark: SparkSession, folder: str) -> DataFrame:
