@@ -281,3 +281,34 @@ def sample_applicants(spark: SparkSession, folder: str, n: int = 10, seed: int =
     test = load(spark, folder, "application_test").select(ID).dropDuplicates([ID])
     return test.orderBy(F.xxhash64(F.lit(seed), F.col(ID)), F.col(ID)).limit(n)
 
+
+
+def feature_drift_psi(spark: SparkSession, folder: str, floor: float = 1e-4) -> DataFrame:
+    """Population stability of each profiled feature between training and scoring applicants.
+
+    Both populations are preprocessed with the training imputer and scaler
+    and placed in the training quartile buckets; per feature,
+    ``PSI = sum_b (s_b - t_b) * ln(s_b / t_b)`` over the four buckets, with
+    ``t_b`` and ``s_b`` the training and scoring shares (floored at
+    ``floor``). Values outside the training range count in the edge buckets.
+    """
+    prof = quantile_profile(spark, folder)
+    model = _fitted_preprocessing(spark, folder)
+    parts = []
+    for name, table in (("train", "application_train"), ("score", "application_test")):
+        values = encode.to_long(model.transform(feature_table(spark, folder, table), keep=[ID]), ID, model.features)
+        placed = encode.assign_bucket(values, prof, ID).filter(F.col("bucket").isNotNull())
+        parts.append(placed.groupBy("feature", "bucket").agg(F.count(F.lit(1)).alias("n"))
+                     .withColumn("population", F.lit(name)))
+    counts = parts[0].unionByName(parts[1])
+    buckets = prof.select("feature", "bucket").distinct()
+    shares = None
+    for name in ("train", "score"):
+        c = counts.filter(F.col("population") == name)
+        tot = c.groupBy("feature").agg(F.sum("n").alias("_t"))
+        s = buckets.join(c, ["feature", "bucket"], "left").join(tot, "feature", "left").select(
+            "feature", "bucket", F.greatest(F.coalesce(F.col("n") / F.col("_t"), F.lit(0.0)), F.lit(floor)).alias(name))
+        shares = s if shares is None else shares.join(s, ["feature", "bucket"])
+    term = (F.col("score") - F.col("train")) * F.log(F.col("score") / F.col("train"))
+    return shares.groupBy("feature").agg(F.sum(term).alias("psi"), F.max(F.abs(F.col("score") - F.col("train")))
+                                         .alias("max_share_shift"))
