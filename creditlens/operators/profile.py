@@ -80,20 +80,48 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select("column_name", "value", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"))
 
 
+def unpivot_typed(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> list[DataFrame]:
+    """Long ``(keep..., column_name, value)`` frames, one per value type (integral, floating, text).
+
+    Values keep a native type (bigint, double or string), so grouping and
+    hashing them needs no text formatting; each frame can be aggregated on
+    its own and the small results unioned.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    groups = {
+        "bigint": [c for c in columns if isinstance(types[c], (T.ByteType, T.ShortType, T.IntegerType, T.LongType))],
+        "double": [c for c in columns if isinstance(types[c], (T.FloatType, T.DoubleType, T.DecimalType))],
+        "string": [c for c in columns if isinstance(types[c], (T.StringType, T.BooleanType))],
+    }
+    out = []
+    for cast, cols in groups.items():
+        if cols:
+            parts = ", ".join(f"{_lit_name(c)}, CAST({quote(c)} AS {cast.upper()})" for c in cols)
+            out.append(df.selectExpr(*[quote(k) for k in keep], f"stack({len(cols)}, {parts}) as (column_name, value)"))
+    return out
+
+
+def _distinct_per_column(longs: list[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    out = None
+    for long in longs:
+        d = long.filter(F.col("value").isNotNull()).groupBy(*keys, "column_name", "value").agg(F.lit(1).alias("_one")) \
+            .groupBy(*keys, "column_name").agg(F.count(F.lit(1)).cast("long").alias("distinct_count"))
+        out = d if out is None else out.unionByName(d)
+    return out
+
+
 def column_profile(df: DataFrame, name: str) -> DataFrame:
     """Type, row count, null count and exact distinct count of every column of a table.
 
     Distinct values are found by grouping the unpivoted ``(column, value)``
-    pairs, which the map side pre-aggregates, instead of one distinct
-    aggregate per column.
+    pairs per value type, which the map side pre-aggregates, instead of one
+    distinct aggregate per column.
     """
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     nulls = missing_percentages(df).select("column_name", "row_count",
                                            F.col("missing_count").alias("null_count"))
-    distinct = unpivot_as_text(df, cols).filter(F.col("value").isNotNull()) \
-        .groupBy("column_name", "value").agg(F.lit(1).alias("_one")) \
-        .groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("distinct_count"))
+    distinct = _distinct_per_column(unpivot_typed(df, cols))
     type_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
     return nulls.join(distinct, "column_name", "left").select(
         F.lit(name).alias("table_name"), "column_name",
@@ -105,28 +133,27 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01,
                             exact_below: int = 200) -> DataFrame:
     """HyperLogLog distinct counts of every column of several tables, exact for small counts.
 
-    All tables are unpivoted to ``(table, column, value)`` rows and one
+    Every table is unpivoted to typed ``(column, value)`` rows and one
     HyperLogLog sketch is kept per column. Columns estimated at most
     ``exact_below`` are then counted exactly by grouping their
     ``(column, value)`` pairs, which is bounded by that estimate.
     """
-    long = None
-    for name, df in tables.items():
-        part = unpivot_as_text(df, df.columns).select(F.lit(name).alias("table_name"), "column_name", "value")
-        long = part if long is None else long.unionByName(part)
-    long = long.filter(F.col("value").isNotNull())
-    est = long.groupBy("table_name", "column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("long").alias("approx"))
-    small = [(r["table_name"], r["column_name"]) for r in est.filter(F.col("approx") <= exact_below).collect()]
     spark = next(iter(tables.values())).sparkSession
+    longs = [long.withColumn("table_name", F.lit(name)) for name, df in tables.items()
+             for long in unpivot_typed(df, df.columns)]
+    est = None
+    for long in longs:
+        e = long.filter(F.col("value").isNotNull()).groupBy("table_name", "column_name").agg(
+            F.approx_count_distinct("value", rsd).cast("long").alias("approx"))
+        est = e if est is None else est.unionByName(e)
+    small = [(r["table_name"], r["column_name"]) for r in est.filter(F.col("approx") <= exact_below).collect()]
     names = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns],
                                   "table_name string, column_name string")
     out = names.join(est, ["table_name", "column_name"], "left")
     if small:
         keys = F.broadcast(spark.createDataFrame(small, "table_name string, column_name string"))
-        exact = long.join(keys, ["table_name", "column_name"], "left_semi") \
-            .groupBy("table_name", "column_name", "value").agg(F.lit(1).alias("_one")) \
-            .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).cast("long").alias("exact"))
+        exact = _distinct_per_column([long.join(keys, ["table_name", "column_name"], "left_semi") for long in longs],
+                                     ["table_name"]).withColumnRenamed("distinct_count", "exact")
         out = out.join(exact, ["table_name", "column_name"], "left")
     else:
         out = out.withColumn("exact", F.lit(None).cast("long"))
