@@ -63,8 +63,8 @@ def upsert_features(stored: DataFrame, batch: DataFrame, key: str = curated.ID)
     """Merge a batch into a stored table by key: batch rows replace stored rows with the same key.
 
     A left-anti join keeps the stored rows the batch does not touch and the
-    batch (deduplicated on the key, last delivery wins by column order) is
-    appended; applying the same batch twice gives the same table.
+    batch (one row per key) is appended; applying the same batch twice gives
+    the same table.
     """
     batch = batch.dropDuplicates([key])
     untouched = stored.join(batch.select(key), key, "left_anti")
@@ -85,8 +85,9 @@ def feature_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def applicant_lookup(spark: SparkSession, folder: str, ids: list[int] | None = None) -> DataFrame:
     """Stored feature rows of the requested applicant ids (repeats and unknown ids allowed).
 
-    Without an explicit request, the request is every test applicant id plus
-    one unknown id, given twice, so that the lookup runs over the whole table.
+    Without an explicit request, the request holds every stored id twice,
+    the scoring applicants' ids and their negations (both unknown to the
+    table), so the lookup runs over the whole table.
     """
     table = feature_table(spark, folder)
     if ids is not None:

@@ -97,7 +97,7 @@ def _names(chain: training.FittedChain) -> list[str]:
 def split_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split counts and mean gain per feature over all trees of the production model."""
     chain = training.production_chain(spark, folder)
-    trees, _ = treeshap.trees_of(chain.classifier)
+    trees, _ = treeshap.trees_from_saved(spark, os.path.join(chain.path, "model"))
     table = treeshap.split_counts(trees, _names(chain))
     df = spark.createDataFrame(table.astype({"splits": "int64", "mean_gain": "float64"}),
                                "feature string, splits long, mean_gain double")
@@ -112,7 +112,7 @@ def _test_features(spark, folder) -> DataFrame:
 def shap_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Tree Shapley contributions in log-odds of the production model for every test applicant."""
     chain = training.production_chain(spark, folder)
-    trees, weights = treeshap.trees_of(chain.classifier)
+    trees, weights = treeshap.trees_from_saved(spark, os.path.join(chain.path, "model"))
     rows = chain.model.transform(_test_features(spark, folder))
     return treeshap.contributions(rows, ID, "features", trees, weights, _names(chain), scale=2.0)
 
@@ -132,7 +132,7 @@ def score_and_explain(spark: SparkSession, folder: str, batch: DataFrame, model_
     scored = training.probability_of_default(model.transform(batch))
     decisions = scored.select(ID, F.col("p1").alias("probability"),
                               metrics.predicted_class("p1").alias("prediction"), "features")
-    trees, weights = treeshap.trees_of(model.stages[-1])
+    trees, weights = treeshap.trees_from_saved(spark, os.path.join(model_path or chain.path, "model"))
     names = [c[len(training.PREFIX):] for c in model.stages[1].getInputCols()]
     contrib = treeshap.contributions(decisions, ID, "features", trees, weights, names, scale=2.0) \
         .filter(F.col("feature") != "BIAS")

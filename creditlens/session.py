@@ -91,3 +91,11 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("creditlens", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _shipped.add(id(sc))
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

@@ -104,3 +104,14 @@ def test_candidate_models_and_importances(spark, folder):
     assert all(-1 <= r["mean_drop"] <= 1 for r in perm)
     report = model_jobs.model_comparison_report(spark, folder).collect()
     assert len(report) == 6 and all(r["params"] for r in report)
+
+
+def test_saved_node_table_matches_the_fitted_trees(spark, chain):
+    from creditlens.operators import treeshap
+    live, live_w = treeshap.trees_of(chain.classifier)
+    saved, saved_w = treeshap.trees_from_saved(spark, os.path.join(chain.path, "model"))
+    assert live_w == pytest.approx(saved_w)
+    assert len(live) == len(saved)
+    for a, b in zip(live[:20], saved[:20]):
+        assert sorted(a.value.tolist()) == pytest.approx(sorted(b.value.tolist()))
+        assert sorted(a.cover.tolist()) == pytest.approx(sorted(b.cover.tolist()))
