@@ -17,27 +17,33 @@ def ingest_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve production applicant features of the training applications (sparse rows dropped)."""
     return curated.curated_application(load(spark, folder, "application_train"))
 
 
 def curated_bureau(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight production bureau features per applicant."""
     return curated.curated_bureau(load(spark, folder, "bureau"))
 
 
 def curated_previous(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve production features from earlier applications and their payments."""
     return curated.curated_previous(load(spark, folder, "previous_application"),
                                     load(spark, folder, "installments_payments"))
 
 
 def curated_pos(spark: SparkSession, folder: str) -> DataFrame:
+    """Three production point-of-sale and cash loan features per applicant."""
     return curated.curated_pos(load(spark, folder, "pos_cash_balance"))
 
 
 def curated_installments(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven production instalment features per applicant."""
     return curated.curated_installments(load(spark, folder, "installments_payments"))
 
 
 def curated_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Six production card features per applicant."""
     return curated.curated_card(load(spark, folder, "credit_card_balance"))
 
 

@@ -86,6 +86,7 @@ def bureau_status_two_level(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def previous_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approved and refused earlier applications per applicant, zero-filled, with the refusal ratio."""
     prev = load(spark, folder, "previous_application")
     st = F.col("NAME_CONTRACT_STATUS")
     agg = prev.groupBy(ID).agg(F.count_if(st == "Approved").cast("long").alias("PREV_APPROVED_CNT"),
@@ -156,6 +157,7 @@ def payment_shape_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_bureau_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum overdue amount of the earliest and latest bureau credit with a value."""
     bureau = load(spark, folder, "bureau")
     return history.first_last_present(bureau, ID, "AMT_CREDIT_MAX_OVERDUE", ["DAYS_CREDIT", "SK_ID_BUREAU"],
                                       "BUREAU_FIRST_LOAN_MAX_OVERDUE", "BUREAU_LAST_LOAN_MAX_OVERDUE") \

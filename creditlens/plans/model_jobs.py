@@ -25,21 +25,25 @@ ID, LABEL = curated.ID, curated.LABEL
 # ---- sampling -------------------------------------------------------------
 
 def stratified_holdout(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """80/20 split of the labelled applicants keeping each class's share, from a seed."""
     app = load(spark, folder, "application_train").select(ID, LABEL)
     return sampling.stratified_split(app, LABEL, ID, 0.2, seed).select(ID, LABEL, "split")
 
 
 def stratified_folds(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Five cross-validation folds per class, sizes differing by at most one."""
     app = load(spark, folder, "application_train").select(ID, LABEL)
     return sampling.stratified_folds(app, LABEL, ID, k, seed).select(ID, LABEL, "fold")
 
 
 def undersample_majority(spark: SparkSession, folder: str, ratio: float = 0.5, seed: int = 42) -> DataFrame:
+    """Every defaulter and an exact seeded sample of non-defaulters at the ratio."""
     app = load(spark, folder, "application_train").select(ID, LABEL)
     return sampling.undersample(app, LABEL, ID, ratio, 1, seed).select(ID, LABEL)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weights: each class carries the same total weight."""
     app = load(spark, folder, "application_train").select(LABEL)
     return sampling.balanced_weights(app, LABEL).select(LABEL, "n_rows", "weight")
 
@@ -83,10 +87,12 @@ def _holdout_scores(chain: training.FittedChain) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout confusion counts of the production model, normalised by the actual class."""
     return metrics.confusion_matrix(_holdout_scores(training.production_chain(spark, folder)), LABEL, "pred")
 
 
 def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout predictions tagged TP/FP/TN/FN with a summary of their probabilities."""
     return metrics.error_tags(_holdout_scores(training.production_chain(spark, folder)), LABEL, "p1")
 
 
@@ -166,14 +172,17 @@ def portfolio_scoring(spark: SparkSession, folder: str) -> DataFrame:
 # ---- candidate models ---------------------------------------------------------
 
 def logistic_regression_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and holdout metrics of the balanced L2 logistic regression candidate."""
     return training.logistic_chain(spark, folder).report()
 
 
 def random_forest_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and holdout metrics of the balanced random forest candidate."""
     return training.forest_chain(spark, folder).report()
 
 
 def coefficient_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed logistic coefficients on standardised features, ranked by magnitude."""
     chain = training.logistic_chain(spark, folder)
     coefs = chain.classifier.coefficients.toArray().tolist()
     df = spark.createDataFrame(list(zip(_names(chain), [float(c) for c in coefs])), "feature string, coefficient double")
@@ -182,6 +191,7 @@ def coefficient_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impurity_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest impurity importance of each feature, summing to one, ranked."""
     chain = training.forest_chain(spark, folder)
     imp = chain.classifier.featureImportances.toArray().tolist()
     df = spark.createDataFrame(list(zip(_names(chain), [float(v) for v in imp])), "feature string, importance double")

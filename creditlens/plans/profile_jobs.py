@@ -42,15 +42,18 @@ def missing_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of every numeric application column."""
     return profile.describe(_train(spark, folder))
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each value of every text column and of the label (class balance)."""
     app = _train(spark, folder)
     return profile.value_counts(app, profile.string_and_label_columns(app))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, null count and exact distinct count of every column of the eight raw tables."""
     out = None
     for n in TABLES:
         p = profile.column_profile(load(spark, folder, n), n)
@@ -59,6 +62,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog distinct counts of every raw column, exact for small counts."""
     return profile.approx_distinct_profile({n: load(spark, folder, n) for n in TABLES})
 
 
@@ -87,10 +91,12 @@ def approx_quantile_profile(spark: SparkSession, folder: str, accuracy: int = 10
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width 25-bin histograms of every numeric application column."""
     return profile.histogram(_train(spark, folder), bins=25)
 
 
 def density_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of age and external scores per class on a 100-point grid."""
     app = _train(spark, folder)
     feats = {"AGE_YEARS": -F.col("DAYS_BIRTH") / 365.0, "EXT_SOURCE_1": F.col("EXT_SOURCE_1"),
              "EXT_SOURCE_2": F.col("EXT_SOURCE_2"), "EXT_SOURCE_3": F.col("EXT_SOURCE_3")}
@@ -130,32 +136,38 @@ def compare_completeness(spark: SparkSession, folder: str, threshold: float = 0.
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations between the 48 features and the label."""
     ft = feature_table(spark, folder)
     return profile.pairwise_correlation(ft, curated.FEATURES + [LABEL])
 
 
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every numeric application column with the label, strongest first."""
     app = _train(spark, folder)
     cols = clean.numeric_columns(app, exclude=[ID, LABEL])
     return profile.label_correlation(app, cols, LABEL)
 
 
 def correlated_pairs(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Feature pairs whose absolute correlation exceeds the threshold, earlier column first."""
     ft = feature_table(spark, folder)
     return profile.pairwise_correlation(ft, curated.FEATURES).filter(F.abs("r") > threshold) \
         .select(F.col("col_a").alias("feature_1"), F.col("col_b").alias("feature_2"), F.col("r").alias("correlation"))
 
 
 def anova_f_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """One-way ANOVA F of every numeric application column against the label."""
     app = _train(spark, folder)
     return profile.anova_f(app, clean.numeric_columns(app, exclude=[ID, LABEL]), LABEL)
 
 
 def feature_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing share, ANOVA F and a keep flag that drops one feature of each correlated pair."""
     return profile.screen_features(feature_table(spark, folder), curated.FEATURES, LABEL, 0.7)
 
 
 def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrowest Spark type that strictly contains each numeric application column."""
     return clean.narrow_type_plan(_train(spark, folder))
 
 
@@ -175,6 +187,7 @@ def combine_applications(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def combined_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and scoring applications stacked by name, with the labelled flag."""
     both = combine_applications(_train(spark, folder), load(spark, folder, "application_test"))
     return both.select(ID, F.col(LABEL).cast("int"), F.col(LABEL).isNotNull().alias("is_labelled"))
 
@@ -189,15 +202,18 @@ def factorize_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binary_flag_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """0/1 codes of the two-valued text columns, fitted on training rows."""
     return encode.binary_codes(_train(spark, folder))
 
 
 def category_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each applicant's earlier applications per (rare-pooled) category of each text column."""
     prev = load(spark, folder, "previous_application")
     return encode.category_shares(prev, ID, clean.string_columns(prev), 0.03)
 
 
 def polynomial_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Degree-3 monomials of the median-imputed external scores and age in days."""
     return encode.polynomial_terms(_train(spark, folder), ID,
                                    ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH"], 3)
 
@@ -214,6 +230,7 @@ def impute_and_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Min-max scaling fitted on training features, applied unclipped to scoring applicants."""
     model = encode.fit_minmax(feature_table(spark, folder), curated.FEATURES)
     test = feature_table(spark, folder, "application_test")
     return encode.to_long(test.select(ID, *model.columns()), ID, model.features)
