@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.session import new_output_dir
 from creditlens.sources.ingest import read_table
+from creditlens.sources.sinks import write_table
 
 HISTORY_TABLES = ["bureau", "bureau_balance", "previous_application", "pos_cash_balance",
                   "installments_payments", "credit_card_balance"]
@@ -38,7 +39,7 @@ def stored_table(spark: SparkSession, key: tuple, build, name: str) -> DataFrame
         path = _stored.get(full_key)
     if path is None:
         path = new_output_dir(spark, name)
-        build().write.mode("errorifexists").parquet(path)
+        write_table(build(), path)
         with _lock:
             _stored[full_key] = path
     return spark.read.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.sources.schemas import KEY_COLUMNS, TABLES
+from creditlens.sources.sinks import write_table
 
 
 class SchemaMismatch(ValueError):
@@ -96,9 +97,7 @@ def read_tables(spark: SparkSession, folder: str, names: list[str] | None = None
 
 def write_typed_copy(df: DataFrame, out_folder: str, name: str) -> str:
     """Write a typed Parquet copy of one table; later jobs read it by name."""
-    path = table_path(out_folder, name)
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    return write_table(df, table_path(out_folder, name))
 
 
 def table_stats(df: DataFrame, name: str) -> DataFrame:

@@ -110,3 +110,20 @@ def test_quartile_profile_places_training_values_inside(spark, small):
     assert set(prof.columns) == {"feature", "bucket", "left_value", "right_value"}
     for r in prof.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect():
         assert r["n"] == 4
+
+
+def test_csv_copy_reads_back_identically(spark, small, tmp_path):
+    from creditlens.sources.sinks import write_table
+    parquet = read_table(spark, small, "bureau_balance")
+    write_table(parquet, str(tmp_path / "bureau_balance.csv"), fmt="csv")
+    csv = read_table(spark, str(tmp_path), "bureau_balance", fmt="csv")
+    assert sorted(map(tuple, csv.collect())) == sorted(map(tuple, parquet.collect()))
+
+
+def test_csv_with_another_header_is_rejected(spark, tmp_path):
+    # a made-up export whose header names a column the layout does not have
+    (tmp_path / "bureau_balance.csv").mkdir()
+    (tmp_path / "bureau_balance.csv" / "part-0.csv").write_text("SK_ID_BUREAU,MONTHS,STATUS\n1,0,C\n")
+    with pytest.raises(SchemaMismatch) as err:
+        read_table(spark, str(tmp_path), "bureau_balance", fmt="csv")
+    assert err.value.missing == ["MONTHS_BALANCE"] and err.value.unexpected == ["MONTHS"]
