@@ -129,12 +129,14 @@ def column_profile(df: DataFrame, name: str) -> DataFrame:
         "row_count", "null_count", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01,
+def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.015,
                             exact_below: int = 200) -> DataFrame:
     """HyperLogLog distinct counts of every column of several tables, exact for small counts.
 
     Every table is unpivoted to typed ``(column, value)`` rows and one
-    HyperLogLog sketch is kept per column. Columns estimated at most
+    HyperLogLog sketch is kept per column (``rsd`` 0.015: 8,192 registers,
+    a standard error near 1.2%, so the 5% bound is about four standard
+    errors; 0.01 doubles the sketch). Columns estimated at most
     ``exact_below`` are then counted exactly by grouping their
     ``(column, value)`` pairs, which is bounded by that estimate.
     """
