@@ -280,6 +280,8 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
                                      dict(training.PRODUCTION_GBT), over_ratio=0.1, under_ratio=0.5,
                                      weights="positive", feature_names=chosen, split=chain.split)
         rep = chain_n.report().filter(F.col("split") == "test").first()
+        if chain_n.split is not chain.split:
+            chain_n.split.unpersist()
         return (n, chosen, rep["f2"], rep["cost_score"], rep["recall"])
 
     rows = training.parallel_fits(refit, list(sizes))
@@ -470,6 +472,7 @@ def _grid(spark: SparkSession, folder: str) -> dict:
                 t0 = time.time()
                 rep = chain.report().collect()
                 score_seconds = time.time() - t0
+                chain.split.unpersist()
                 f2 = {r["split"]: r["f2"] for r in rep}
                 rows.append((cid, k, f2.get("test"), f2.get("train"), chain.fit_seconds, score_seconds,
                              {a: str(b) for a, b in params.items()}))
