@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -22,10 +23,38 @@ from creditlens.session import ship_library
 WINDOW = 4096
 STEP = 16
 CACHED_WORDS = 600_000
+#: Marks that start a token of their own after a word.
+MARKS = ".,;:!?*%$#&"
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+class _Symbols(dict):
+    """What the tokenizer's model gets to see of each letter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = found = "".join(part for part, _ in self.split(chr(letter)))
+        return found
+
+
+class _Learned(dict):
+    """Words met so far; a new one is encoded when it is looked up."""
+
+    def __init__(self, learn):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found = self.learn(word)
+        return found
+
+
 class WordEncoder:
     """Token ids of whole texts, looked up word by word.
 
@@ -36,49 +65,44 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[bytes, bytes] = {}
+        self.ids = _Learned(self._learn)
         self.stems: dict[str, bytes] = {}
         probe = "ab c,\td."
         if self._whole(probe) != b"".join(map(self._whole, probe.split())):
             raise ValueError("the tokenizer must drop white space")
-        self.loose_marks = self._whole("ab,") == self._whole("ab") + self._whole(",")
-        self.plain_words = all(self._whole(w) == self._model(w) for w in ("the", "thonre", "qzx"))
+        self.loose_marks = self._whole("ab" + MARKS) == self._whole("ab") + self._whole(MARKS)
+        self.symbols = _Symbols(self.tokenizer)
+        self.plain_words = all(self._whole(w) == self._model(w) for w in ("the", "Thonre", "qzx", "\u00e9t\u00e9"))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _model(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
+        """Ids of a word of letters, without the steps that only matter for other texts."""
+        symbols = word.lower().translate(self.symbols)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
 
     def _stem(self, word: str) -> bytes:
         known = self.stems.get(word)
         if known is None:
             if len(self.stems) >= CACHED_WORDS:
                 self.stems.clear()
-            lower = self.plain_words and word.isascii() and word.isalpha() and word.islower()
-            known = self.stems[word] = self._model(word) if lower else self._whole(word)
+            plain = self.plain_words and word.isalpha() and (
+                word.isascii() or word.islower() and is_normalized("NFC", word))
+            known = self.stems[word] = self._model(word) if plain else self._whole(word)
         return known
 
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
-        stem = text.rstrip(",.") if self.loose_marks else text
+        stem = text.rstrip(MARKS) if self.loose_marks else text
         if stem != text and stem.isalpha():
-            found = self._stem(stem) + self._stem(text[len(stem):])
-        else:
-            found = self._stem(text)
-        if len(self.ids) >= CACHED_WORDS:
-            self.ids.clear()
-        self.ids[word] = found
-        return found
+            return self._stem(stem) + self._stem(text[len(stem):])
+        return self._stem(text)
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         words = text.encode("utf-8").split()  # splits at ASCII white space only
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            get, learn = self.ids.get, self._learn
-            return b"".join([get(w) or learn(w) for w in words])
+        return b"".join(map(self.ids.__getitem__, words))
 
 
 def _cut(batches, tokenizer: str, end_id: int, window: int, keep_ids: bool):
