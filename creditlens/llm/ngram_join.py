@@ -18,9 +18,9 @@ from creditlens.llm.components import connected_components
 from creditlens.session import ship_library
 
 BLOCK = 1500
-#: Large sets are compared on a range of hashes in which ``EXPECTED`` differences are expected
-#: at the threshold; more than ``PARTS`` there have a chance below 1e-20.
-EXPECTED, PARTS = 64, 161
+#: Most parts of a set, and the differences allowed among them. Differences fall on parts at
+#: random; the chance that 256 of them touch all 161 parts is below 1e-15.
+PARTS, SPREAD = 161, 256
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -58,25 +58,30 @@ def part_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set, for its own size class and the next one.
 
     Two sets of at most ``m`` n-grams that reach the threshold differ in at most
-    ``2 m (100 - percent) / (100 + percent)`` of them, so one part more than that suffices.
-    Where that would be more than ``PARTS`` parts, only the lowest hashes are cut up.
+    ``d = 2 m (100 - percent) / (100 + percent)`` of them, so they agree on one of any ``d + 1``
+    parts. Empty parts say nothing and are left out as long as more than ``d`` others remain.
+    Above ``PARTS`` parts that many are enough, taken from the lowest hashes if ``d`` exceeds
+    ``SPREAD``.
     """
     firsts = size_classes(percent, len(grams) * 100 // percent + 2)
     own = int(np.searchsorted(firsts, len(grams), "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_scatter(grams * _MIX[1]), dtype=np.uint64)])
-    found = []
+    found = [np.zeros(0, np.uint64)]
     for c in (own, own + 1):
-        largest = firsts[c] * 100 // percent
-        differ, reach = 2 * largest * (100 - percent) // (100 + percent), (1 << 64) - 1
-        parts = differ + 1
-        if parts > PARTS:
-            parts, reach = PARTS, reach * EXPECTED // differ
-        if parts > 1:
-            cuts = np.array([reach * i // parts for i in range(1, parts + 1)], np.uint64)
-            ends = np.append(0, np.searchsorted(grams, cuts, "right"))
-            label = np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)
-            found.append(_scatter(sums[ends[1:]] - sums[ends[:-1]] + _scatter(label * _MIX[2])))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        largest, reach = firsts[c] * 100 // percent, (1 << 64) - 1
+        differ = 2 * largest * (100 - percent) // (100 + percent)
+        if not differ:
+            continue    # only equal sets are alike
+        parts = min(PARTS, (differ + 1) * 11 // 10 + 1)
+        if differ > SPREAD:
+            reach = reach * SPREAD // differ
+        cuts = np.array([reach * i // parts for i in range(1, parts + 1)], np.uint64)
+        ends = np.append(0, np.searchsorted(grams, cuts, "right"))
+        label = np.arange(parts, dtype=np.uint64) + np.uint64(c << 32)
+        hashed = _scatter(sums[ends[1:]] - sums[ends[:-1]] + _scatter(label * _MIX[2]))
+        filled = ends[1:] > ends[:-1]
+        found.append(hashed[filled] if parts == PARTS or filled.sum() > differ else hashed)
+    return np.concatenate(found)
 
 
 def _describe(batches, n: int, percent: int):
@@ -114,86 +119,99 @@ def _sets(batches, n: int):
 
 
 class PrefixTree:
-    """Sets of ordered n-grams; a node holds the run of n-grams that its sets share.
+    """Different sets of ordered n-grams; a node holds a run of n-grams that its sets share.
 
-    ``group`` names the component of all sets below a node while they have one in common, so
-    that a set already linked with them does not walk there again.
+    Nodes are numbered from the top down, so that the subtree of node ``i`` is the range from
+    ``i`` to ``stop[i]``. ``depth`` counts the n-grams from the top to the end of a node's run,
+    ``ends`` names the set that ends there (or -1), and ``shortest`` and ``longest`` bound the
+    sizes of the sets in the subtree.
     """
 
-    class Node:
-        __slots__ = ("run", "depth", "below", "ends", "shortest", "longest", "group")
-
-        def __init__(self, run, depth, below, ends, shortest, longest, group):
-            self.run, self.depth, self.below, self.ends = run, depth, below, ends
-            self.shortest, self.longest, self.group = shortest, longest, group
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.parent: list[int] = []
-        self.top = self.Node(np.zeros(0, np.uint64), 0, {}, [], 1 << 60, 0, None)
-
-    def find(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def alike(self, overlap: int, left: int, right: int) -> bool:
-        return 100 * overlap >= self.percent * (left + right - overlap)
-
-    def add(self, grams: np.ndarray) -> None:
-        """Link a new set with one set of every component that it reaches, then store it."""
-        me = len(self.parent)
-        self.parent.append(me)
-        stack = [(self.top, 0, 0)]
-        while stack:
-            node, at, overlap = stack.pop()
-            if node.group is not None and self.find(node.group) == self.find(me):
-                continue
-            if len(node.run):
-                spots = np.searchsorted(grams, node.run)
-                inside = spots < len(grams)
-                overlap += int((grams[spots[inside]] == node.run[inside]).sum())
-                at = int(np.searchsorted(grams, node.run[-1], "right"))
-            best = min(max(node.depth + len(grams) - at, node.shortest), node.longest)
-            if not self.alike(overlap + min(len(grams) - at, best - node.depth), len(grams), best):
-                continue
-            if node.ends and self.alike(overlap, len(grams), node.depth):
-                self.parent[self.find(node.ends[0])] = self.find(me)
-            stack += [(child, at, overlap) for child in node.below.values()]
-        self._store(grams, me)
-
-    def _store(self, grams: np.ndarray, me: int) -> None:
-        node, at, size = self.top, 0, len(grams)
-        while True:
-            node.shortest, node.longest = min(node.shortest, size), max(node.longest, size)
-            if node.group is None or self.find(node.group) != self.find(me):
-                node.group = me if not node.below and not node.ends else None
-            if at == size:
-                node.ends.append(me)
-                return
-            child = node.below.get(int(grams[at]))
-            if child is None:
-                node.below[int(grams[at])] = self.Node(grams[at:], size, {}, [me], size, size, me)
-                return
-            span = min(len(child.run), size - at)
-            differ = np.flatnonzero(child.run[:span] != grams[at:at + span])
-            same = int(differ[0]) if len(differ) else span
-            if same < len(child.run):  # split the run where the two sets part
-                middle = self.Node(child.run[:same], at + same, {int(child.run[same]): child}, [],
-                                   child.shortest, child.longest, child.group)
-                child.run = child.run[same:]
-                node.below[int(grams[at])] = middle
-                child = middle
-            node, at = child, at + same
-
-
-def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
-    """Component root (an index) of each set under links between these sets."""
-    tree = PrefixTree(percent)
-    for grams in sets:
-        tree.add(grams)
-    return [tree.find(i) for i in range(len(sets))]
+    def __init__(self, sets: list[np.ndarray]):
+        every, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        self.grams, bounds = len(every), np.cumsum([0, *map(len, sets)])
+        self.sets = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        order = sorted(range(len(sets)), key=lambda i: self.sets[i].astype(">u4").tobytes())
+        nodes, path, before = [[-1, 0, order[0], -1, 0]], [0], self.sets[order[0]][:0]
+        for turn, i in enumerate(order):     # a node: parent, depth, a set below, set that ends, first turn
+            own = self.sets[i]
+            span = min(len(before), len(own))
+            differ = np.flatnonzero(before[:span] != own[:span])
+            shared, below = int(differ[0]) if len(differ) else span, 0
+            while nodes[path[-1]][1] > shared:
+                below = path.pop()
+            if nodes[path[-1]][1] < shared:  # the run above ``below`` splits here
+                nodes.append([path[-1], shared, i, -1, nodes[below][4]])
+                nodes[below][0] = len(nodes) - 1
+                path.append(len(nodes) - 1)
+            nodes.append([path[-1], len(own), i, i, turn])
+            path.append(len(nodes) - 1)
+            before = own
+        parent, depth, owner, ends, first = np.array(nodes).T
+        down = np.lexsort((depth, first))
+        number = np.empty_like(down)
+        number[down] = np.arange(len(down))
+        self.depth, self.ends = depth[down], ends[down]
+        start = np.where(parent < 0, 0, depth[parent])[down]
+        runs = [self.sets[o][a:b] for o, a, b in zip(owner[down], start, self.depth)]
+        self.stop = np.arange(1, len(down) + 1)
+        self.shortest = np.where(self.ends >= 0, self.depth, 1 << 40)
+        self.longest = np.where(self.ends >= 0, self.depth, 0)
+        for i, up in zip(range(len(down) - 1, 0, -1), number[parent[down[:0:-1]]]):
+            self.stop[up] = max(self.stop[up], self.stop[i])
+            self.shortest[up] = min(self.shortest[up], self.shortest[i])
+            self.longest[up] = max(self.longest[up], self.longest[i])
+        self.last = np.array([run[-1] if len(run) else -1 for run in runs])
+        #: Nodes by the depth at which their runs start: near the top, halfway down, the rest.
+        self.layers = []
+        for low, high in ((0, 0.1), (0.1, 0.5), (0.5, 2)):
+            own = np.flatnonzero((self.depth > start) & (start >= low * self.longest[0]) & (start < high * self.longest[0]))
+            if len(own):
+                self.layers.append((own, np.concatenate([runs[i] for i in own]), self.depth[own] - start[own]))
+
+    def alike(self, query: int, percent: int) -> np.ndarray:
+        """Sets that reach the threshold with set ``query``, itself included.
+
+        The overlap with a node's run counts for its whole subtree. After each layer, subtrees
+        in which even the longest possible overlap of what remains is too short are left out.
+        """
+        own = self.sets[query]
+        inside = np.zeros(self.grams, np.int64)
+        inside[own] = 1
+        overlap, size = np.zeros(len(self.depth), np.int64), len(self.depth)
+        closed = np.zeros(size, bool)
+        for nodes, grams, lengths in self.layers:
+            shut = closed[nodes]
+            if shut.any():
+                if shut.all():
+                    continue
+                grams, nodes, lengths = grams[np.repeat(~shut, lengths)], nodes[~shut], lengths[~shut]
+            hits = np.add.reduceat(inside[grams], np.append(0, np.cumsum(lengths)[:-1]))
+            overlap += self._spread(nodes, hits)
+            left = len(own) - np.searchsorted(own, self.last[nodes], "right")
+            best = np.clip(self.depth[nodes] + left, self.shortest[nodes], self.longest[nodes])
+            short = ~_reaches(overlap[nodes] + np.minimum(left, best - self.depth[nodes]), len(own), best, percent)
+            closed |= self._spread(nodes, short) > 0
+        return self.ends[(self.ends >= 0) & ~closed & _reaches(overlap, len(own), self.depth, percent)]
+
+    def _spread(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Sum of the values of each node and those above it."""
+        size = len(self.depth) + 1
+        return np.cumsum(np.bincount(nodes, values, size) - np.bincount(self.stop[nodes], values, size))[:-1].astype(int)
+
+
+def _reaches(overlap, left, right, percent: int):
+    return 100 * overlap >= percent * (left + right - overlap)
+
+
+def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The least index that each of some different sets is connected with by links among them."""
+    tree, group = PrefixTree(sets), np.arange(len(sets))
+    for i in range(len(sets)):
+        met = np.unique(group[tree.alike(i, percent)])
+        if len(met) > 1:
+            group[np.isin(group, met)] = met[0]
+    return group
 
 
 def find_links(docs: DataFrame, described: DataFrame, n: int, percent: int, block: int = BLOCK) -> DataFrame:
@@ -225,7 +243,7 @@ def find_links(docs: DataFrame, described: DataFrame, n: int, percent: int, bloc
         group = group.sort_values("member")
         names = group["member"].tolist()
         roots = link_sets([np.frombuffer(g, np.uint64) for g in group["grams"]], percent)
-        pairs = [(names[i], names[r]) for i, r in enumerate(roots) if i != r]
+        pairs = [(names[i], names[r]) for i, r in enumerate(roots.tolist()) if i != r]
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return dealt.join(sets, "member").groupBy("hub", "i", "j").applyInPandas(link, "a long, b long")
