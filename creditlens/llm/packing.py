@@ -22,7 +22,7 @@ from creditlens.session import ship_library
 
 WINDOW = 4096
 STEP = 16
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Marks that start a token of their own after a word.
 MARKS = ".,;:!?*%$#&"
 
