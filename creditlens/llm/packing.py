@@ -109,19 +109,23 @@ def _cut(batches, tokenizer: str, end_id: int, window: int, keep_ids: bool):
     import pyarrow as pa
     encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, WordEncoder(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        out: list[tuple] = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encoder.encode(text.as_py()) + end
-            for at in range(0, len(ids), 4 * window):
-                piece = ids[at:at + 4 * window]
-                out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                            piece if keep_ids else None))
-        columns = list(zip(*out)) or [[]] * 6
-        types = [pa.int64()] * 5 + [pa.binary()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, types)],
-            names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+    try:
+        for batch in batches:
+            out: list[tuple] = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = encoder.encode(text.as_py()) + end
+                for at in range(0, len(ids), 4 * window):
+                    piece = ids[at:at + 4 * window]
+                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                                piece if keep_ids else None))
+            columns = list(zip(*out)) or [[]] * 6
+            types = [pa.int64()] * 5 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)],
+                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+    finally:  # idle workers keep the tokenizer, not the words
+        encoder.ids.clear()
+        encoder.stems.clear()
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW,
