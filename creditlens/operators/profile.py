@@ -194,7 +194,10 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 2
         f"{_lit_name(c)}, CAST({quote(c)} AS DOUBLE)" for c in edges) + ") as (column_name, x)") \
         .filter(F.col("x").isNotNull())
     lo, hi = F.element_at(lo_map, F.col("column_name")), F.element_at(hi_map, F.col("column_name"))
-    b = F.least(F.floor((F.col("x") - lo) / ((hi - lo) / bins)).cast("int"), F.lit(bins - 1))
+    width = (hi - lo) / bins
+    near = F.floor((F.col("x") - lo) / width)     # rounding can put a value on an edge one bin off
+    exact = near - (F.col("x") < lo + near * width).cast("int") + (F.col("x") >= lo + (near + 1) * width).cast("int")
+    b = F.least(exact.cast("int"), F.lit(bins - 1))
     counts = long.groupBy("column_name", b.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     return grid.join(counts, ["column_name", "bin"], "left") \
         .select("column_name", F.col("bin").cast("int"), "left_edge", "right_edge",

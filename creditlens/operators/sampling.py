@@ -52,9 +52,21 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
         .drop("_rank", "_class_n")
 
 
-def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Add ``fold`` in ``0..k-1``: consecutive ranks of a class cycle through the folds."""
+def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42,
+                     even: bool = False) -> DataFrame:
+    """Add ``fold`` in ``0..k-1``: consecutive ranks of a class cycle through the folds.
+
+    With ``even``, each class starts at the fold where the one before it ended, so the folds'
+    total sizes differ by at most one.
+    """
     ranked = class_ranks(df, label, key, seed)
+    if even:
+        rows = {r[label]: r["_class_n"] for r in class_sizes(df, label).collect()}
+        shift, begun = F.lit(0), 0
+        for value in sorted(rows, key=lambda v: (v is None, v)):
+            shift = F.when(F.col(label).eqNullSafe(F.lit(value)), begun % k).otherwise(shift)
+            begun += rows[value]
+        ranked = ranked.withColumn("_rank", F.col("_rank") + shift)
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
 
 

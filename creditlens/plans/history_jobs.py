@@ -141,17 +141,18 @@ def payment_shape_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     Moments come from one aggregation; the quartiles from the bounded
     two-pass quantile operator, so an applicant holding a large share of all
-    payments is never gathered into one task.
+    payments is never gathered into one task. All are null for an applicant without amounts.
     """
     from creditlens.operators.quantiles import exact_quantiles
-    inst = load(spark, folder, "installments_payments").filter(F.col("AMT_PAYMENT").isNotNull())
+    inst = load(spark, folder, "installments_payments").select(ID, "AMT_PAYMENT")
     x = F.col("AMT_PAYMENT")
     moments = inst.groupBy(ID).agg(F.skewness(x).alias("_skew"), F.kurtosis(x).alias("_kurt"),
                                    F.var_pop(x).alias("_m2"))
-    q = exact_quantiles(inst, [ID], "AMT_PAYMENT", [0.25, 0.5, 0.75]).groupBy(ID).agg(
+    paid = inst.filter(F.col("AMT_PAYMENT").isNotNull())
+    q = exact_quantiles(paid, [ID], "AMT_PAYMENT", [0.25, 0.5, 0.75]).groupBy(ID).agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "_q1"), (0.5, "_q2"),
                                                                                (0.75, "_q3"))])
-    return moments.join(q, ID).select(ID, F.col("_q2").alias("PAY_MEDIAN"), (F.col("_q3") - F.col("_q1")).alias("PAY_IQR"),
+    return moments.join(q, ID, "left").select(ID, F.col("_q2").alias("PAY_MEDIAN"), (F.col("_q3") - F.col("_q1")).alias("PAY_IQR"),
                                       F.when(F.col("_m2") > 0, F.col("_skew")).alias("PAY_SKEW"),
                                       F.when(F.col("_m2") > 0, F.col("_kurt")).alias("PAY_KURT"))
 

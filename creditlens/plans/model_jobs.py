@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import encode, metrics, profile, sampling, treeshap
 from creditlens.plans import curated, training
 from creditlens.plans.feature_jobs import feature_table
-from creditlens.plans.profile_jobs import quantile_profile
-from creditlens.plans.tables import load
+from creditlens.plans.tables import load, stored_table
 from creditlens.session import new_output_dir, shared_dir, ship_library
 from creditlens.sources.model_store import check_signature, load_model
 from creditlens.sources.run_log import read_log
@@ -149,7 +148,9 @@ def score_and_explain(spark: SparkSession, folder: str, batch: DataFrame, model_
     strengths = F.slice(F.transform(F.filter("_top", lambda s: s["contribution"] < 0), lambda s: s["feature"]), 1, 3)
     weaknesses = F.slice(F.transform(F.filter("_top", lambda s: s["contribution"] >= 0), lambda s: s["feature"]), 1, 3)
     reasons = reasons.select(ID, strengths.alias("strengths"), weaknesses.alias("weaknesses"))
-    prof = quantile_profile(spark, folder)
+    prof = stored_table(  # scaled as the model's own inputs are
+        spark, (folder, "model_profile", chain.path), lambda: encode.profile_intervals(encode.quantile_edges(
+            chain.pre.transform(feature_table(spark, folder)), chain.pre.features)), "model-profile")
     values = encode.to_long(chain.pre.transform(batch, keep=[ID]), ID, chain.pre.features)
     flags = encode.assign_bucket(values, prof, ID).groupBy(ID).agg(
         F.max(F.col("exceeded").cast("int")).alias("exceeds_known_data"))
@@ -294,21 +295,19 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
 
 # ---- folds, out-of-fold scores, early stopping and search --------------------------
 
-OOF_GBT = dict(maxIter=100, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, seed=42)
-
-
 def _fold_models(spark: SparkSession, folder: str) -> dict:
     """Five boosted-tree chains, each fitted without one stratified fold (fitted once per session)."""
     def build():
         ft = feature_table(spark, folder).filter(F.col(LABEL).isNotNull())
-        folded = sampling.stratified_folds(ft, LABEL, ID, 5, 42).persist()
+        folded = sampling.stratified_folds(ft, LABEL, ID, 5, 42, even=True).persist()
         def fit_fold(k: int) -> training.FittedChain:
             split = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
-            return training.fit_chain(ft, f"fold{k}", training.production_estimator(**OOF_GBT), dict(OOF_GBT),
+            return training.fit_chain(ft, f"fold{k}", training.production_estimator(),
+                                      dict(training.PRODUCTION_GBT),
                                       split=split)
 
         chains = training.parallel_fits(fit_fold, list(range(5)), workers=5)
-        return training.FittedChain("oof", chains[0].pre, None, chains[0].model, folded, dict(OOF_GBT), 0.0,
+        return training.FittedChain("oof", chains[0].pre, None, chains[0].model, folded, dict(training.PRODUCTION_GBT), 0.0,
                                     extra={"chains": chains, "folded": folded})
     return training._memo(spark, folder, "oof", build).extra
 
@@ -458,7 +457,7 @@ def _grid(spark: SparkSession, folder: str) -> dict:
     def build():
         prod = training.production_chain(spark, folder)
         train = prod.split.filter(F.col("split") == "train").drop("split")
-        folded = sampling.stratified_folds(train, LABEL, ID, 5, 42).persist()
+        folded = sampling.stratified_folds(train, LABEL, ID, 5, 42, even=True).persist()
         results_path = grid_results_path(spark, folder)
         def run_candidate(cid: int) -> None:
             params = GRID[cid]
