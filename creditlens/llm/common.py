@@ -36,6 +36,15 @@ def word_count(text: Column) -> Column:
     return F.when(inner == "", 0).otherwise(F.size(F.split(inner, f"[{BLANKS}]+"))).cast("long")
 
 
+def release_free_memory() -> None:
+    """Give memory that Arrow keeps for later batches back to the machine.
+
+    Python workers live on between tasks, beside the executor's own memory.
+    """
+    import pyarrow as pa
+    pa.default_memory_pool().release_unused()
+
+
 def int_table(values) -> Column:
     """A constant array column; Spark folds the cast once, whatever the length."""
     return F.split(F.lit(",".join(str(int(v)) for v in values)), ",").cast("array<bigint>")

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import text_or_empty
+from creditlens.llm.common import release_free_memory, text_or_empty
 from creditlens.session import ship_library
 
 LETTERS = 64
@@ -147,6 +147,7 @@ def language_column(spark: SparkSession, model: LanguageModel) -> Callable[[Colu
     @F.pandas_udf("lang_pred string, score double")
     def predicted(text):  # a series of texts
         names, scores = _predict(text.tolist(), shared.value)
+        release_free_memory()
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     return predicted

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import stored, text_or_empty
+from creditlens.llm.common import release_free_memory, stored, text_or_empty
 from creditlens.llm.components import connected_components
 from creditlens.session import ship_library
 
@@ -107,6 +107,7 @@ def _describe(batches, n: int, percent: int):
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(np.array(keys, np.uint64).view(np.int64)),
              pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat.view(np.int64)))],
             names=["doc_id", "n_shingles", "member", "parts"])
+        release_free_memory()
 
 
 def _sets(batches, n: int):
@@ -116,6 +117,7 @@ def _sets(batches, n: int):
         grams = [ngram_set(text.as_py(), n).tobytes() for text in batch["text"]]
         keys = np.array([xxh3_64_intdigest(g) for g in grams], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(grams, pa.binary())], names=["member", "grams"])
+        release_free_memory()
 
 
 class PrefixTree:

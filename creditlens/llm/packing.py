@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import numbered, stored, text_or_empty
+from creditlens.llm.common import numbered, release_free_memory, stored, text_or_empty
 from creditlens.session import ship_library
 
 WINDOW = 4096
@@ -66,7 +66,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.ids = _Learned(self._learn)
-        self.stems: dict[str, bytes] = {}
         probe = "ab c,\td."
         if self._whole(probe) != b"".join(map(self._whole, probe.split())):
             raise ValueError("the tokenizer must drop white space")
@@ -82,22 +81,14 @@ class WordEncoder:
         symbols = word.lower().translate(self.symbols)
         return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], "<u4").tobytes()
 
-    def _stem(self, word: str) -> bytes:
-        known = self.stems.get(word)
-        if known is None:
-            if len(self.stems) >= CACHED_WORDS:
-                self.stems.clear()
-            plain = self.plain_words and word.isalpha() and (
-                word.isascii() or word.islower() and is_normalized("NFC", word))
-            known = self.stems[word] = self._model(word) if plain else self._whole(word)
-        return known
-
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         stem = text.rstrip(MARKS) if self.loose_marks else text
         if stem != text and stem.isalpha():
-            return self._stem(stem) + self._stem(text[len(stem):])
-        return self._stem(text)
+            return self.ids[stem.encode()] + self.ids[text[len(stem):].encode()]
+        plain = self.plain_words and text.isalpha() and (
+            text.isascii() or text.islower() and is_normalized("NFC", text))
+        return self._model(text) if plain else self._whole(text)
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
@@ -123,9 +114,9 @@ def _cut(batches, tokenizer: str, end_id: int, window: int, keep_ids: bool):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+            release_free_memory()
     finally:  # idle workers keep the tokenizer, not the words
         encoder.ids.clear()
-        encoder.stems.clear()
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW,
