@@ -258,7 +258,7 @@ def quantile_edges(df: DataFrame, features: Sequence[str], probs: Sequence[float
     """Exact interpolated quantiles of each column as a ``(feature, edges)`` table."""
     parts = ", ".join(f"{_lit_name(c)}, CAST({quote(c)} AS DOUBLE)" for c in features)
     long = df.selectExpr(f"stack({len(features)}, {parts}) as (feature, v)")
-    q = exact_quantiles(long, ["feature"], "v", probs)
+    q = exact_quantiles(long, ["feature"], "v", probs, few_groups=True)
     names = df.sparkSession.createDataFrame([(c,) for c in features], "feature string")
     edges = q.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("p", "quantile"))).alias("_e"))
     return names.join(edges, "feature", "left").select(

@@ -94,6 +94,32 @@ def ranking_auc(df: DataFrame, label: str, score: str, by: list[str] | None = No
     return agg.select(*by, "n_rows", "n_positive", auc.alias("auc"))
 
 
+def threshold_sweep(df: DataFrame, label: str, probability: str) -> DataFrame:
+    """Confusion counts, F2, cost score and accepted share for class 1 above 0, 1, ..., 100 percent.
+
+    ``is_best`` marks the highest cost score; ties go to the threshold nearest 50, then to the
+    lower one. Rows are counted by the number of thresholds that they exceed, so the windows
+    see 102 rows whatever the table size.
+    """
+    cuts = F.array(*[F.lit(t / 100) for t in range(101)])
+    level = F.size(F.filter(cuts, lambda cut: F.col(probability) > cut)).cast("long")
+    counts = df.groupBy(level.alias("_level")).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
+    every = df.sparkSession.range(102).select(F.col("id").alias("_level")).join(counts, "_level", "left")
+    above = Window.orderBy("_level").rowsBetween(1, Window.unboundedFollowing)
+    up_to = Window.orderBy("_level").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = every.select(F.col("_level").cast("int").alias("threshold_pct"), *[
+        F.coalesce(F.sum(c).over(w), F.lit(0)).alias(name)
+        for name, c, w in (("tp", "_pos", above), ("fp", "_neg", above), ("tn", "_neg", up_to), ("fn", "_pos", up_to))
+    ]).filter("threshold_pct <= 100")
+    tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
+    scored = swept.select("*", F.try_divide(tp, tp + 0.2 * fp + 0.8 * fn).alias("f2"),
+                          F.try_divide(tp, tp + 0.1 * fp + fn).alias("cost_score"),
+                          F.try_divide(tn + fn, tp + fp + tn + fn).alias("accepted_share"))
+    order = Window.orderBy(F.col("cost_score").desc_nulls_last(), F.abs(F.col("threshold_pct") - 50), "threshold_pct")
+    return scored.withColumn("is_best", (F.row_number().over(order) == 1) & F.col("cost_score").isNotNull())
+
+
 def error_tags(df: DataFrame, label: str, probability: str, threshold: float = 0.5) -> DataFrame:
     """Tag each row TP, FP, TN or FN and summarise its probabilities per tag."""
     y = F.col(label)
@@ -105,7 +131,7 @@ def error_tags(df: DataFrame, label: str, probability: str, threshold: float = 0
     stats = tagged.groupBy("tag").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg(p).alias("mean"), F.stddev_samp(p).alias("std"),
         F.min(p).alias("min"), F.max(p).alias("max"))
-    q = exact_quantiles(tagged, ["tag"], "_p", [0.25, 0.5, 0.75]).groupBy("tag").agg(
+    q = exact_quantiles(tagged, ["tag"], "_p", [0.25, 0.5, 0.75], few_groups=True).groupBy("tag").agg(
         *[F.max(F.when(F.col("p") == v, F.col("quantile"))).alias(n) for v, n in ((0.25, "p25"), (0.5, "p50"),
                                                                                (0.75, "p75"))])
     return stats.join(q, "tag", "left").select("tag", "n_rows", "mean", "std", "min", "p25", "p50", "p75", "max")

@@ -56,7 +56,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     moments = stack_wide(df.agg(*aggs), cols, ["n", "mean", "std", "min", "max"])
     parts = ", ".join(f"{_lit_name(c)}, CAST({quote(c)} AS DOUBLE)" for c in cols)
     long = df.selectExpr(f"stack({len(cols)}, {parts}) as (column_name, v)")
-    q = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+    q = exact_quantiles(long, ["column_name"], "v", [0.25, 0.5, 0.75], few_groups=True).groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name)
           for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
     return moments.join(q, "column_name", "left").select(

@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = 10000) -> DataFrame:
-    """``(keys..., p, quantile)`` for every group of ``keys`` over the non-null ``value``."""
+                    accuracy: int = 10000, few_groups: bool = False) -> DataFrame:
+    """``(keys..., p, quantile)`` for every group of ``keys`` over the non-null ``value``.
+
+    Set ``few_groups`` where the number of groups has a fixed bound, such as the columns of a
+    table: their brackets are then broadcast, and no raw value is shuffled.
+    """
     keys = list(keys)
     probs = [float(p) for p in probs]
     eps = 2.0 / accuracy
@@ -40,7 +44,7 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], value: str, probs: Seq
           for p in probs]
     brackets = stats.select(*keys, "_n", F.array(*lo).alias("_lo"), F.array(*hi).alias("_hi"))
 
-    tagged = data.join(brackets, keys)
+    tagged = data.join(F.broadcast(brackets) if few_groups else brackets, keys)
     below = tagged.groupBy(*keys).agg(
         *[F.count_if(F.col("_x") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(len(probs))])
     inside = tagged.select(*keys, "_x", F.explode(F.array(*[
@@ -70,7 +74,7 @@ def exact_quantile_columns(df: DataFrame, columns: Sequence[str], probs: Sequenc
     """Quantiles of several columns of one table as ``{column: [q(p) ...]}`` (small fitted state)."""
     parts = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {parts}) as (column_name, v)")
-    rows = exact_quantiles(long, ["column_name"], "v", probs, accuracy).collect()
+    rows = exact_quantiles(long, ["column_name"], "v", probs, accuracy, few_groups=True).collect()
     out: dict[str, list] = {c: [None] * len(probs) for c in columns}
     index = {float(p): i for i, p in enumerate(probs)}
     for r in rows:

@@ -71,12 +71,17 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int
 
 
 def undersample(df: DataFrame, label: str, key: str, ratio: float = 0.5, minority=1,
-                seed: int = 42) -> DataFrame:
-    """Keep every minority row and ``min(M, floor(m / ratio))`` majority rows in seeded-hash order."""
-    m = df.filter(F.col(label) == minority).count()
+                seed: int = 42, minority_rows: int | None = None) -> DataFrame:
+    """Keep every minority row and ``min(M, floor(m / ratio))`` majority rows in seeded-hash order.
+
+    ``minority_rows`` replaces the counted ``m``, for instance when synthetic rows will be
+    added. Only majority rows are ranked.
+    """
+    rare = F.col(label).eqNullSafe(F.lit(minority))
+    m = df.filter(rare).count() if minority_rows is None else minority_rows
     keep = int(np.floor(m / ratio + 1e-9))
-    ranked = class_ranks(df, label, key, seed)
-    return ranked.filter((F.col(label) == minority) | (F.col("_rank") <= keep)).drop("_rank")
+    ranked = class_ranks(df.filter(~rare), label, key, seed)
+    return df.filter(rare).unionByName(ranked.filter(F.col("_rank") <= keep).drop("_rank"))
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:

@@ -15,8 +15,8 @@ from creditlens.plans import curated, training
 from creditlens.plans.feature_jobs import feature_table
 from creditlens.plans.tables import load, stored_table
 from creditlens.session import new_output_dir, shared_dir, ship_library
-from creditlens.sources.model_store import check_signature, load_model
-from creditlens.sources.run_log import read_log
+from creditlens.sources.model_store import check_signature, load_model, save_model
+from creditlens.sources.run_log import log_run, read_log
 
 ID, LABEL = curated.ID, curated.LABEL
 
@@ -90,6 +90,11 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.confusion_matrix(_holdout_scores(training.production_chain(spark, folder)), LABEL, "pred")
 
 
+def decision_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout counts, scores and accepted share at every refusal threshold, with the cheapest marked."""
+    return metrics.threshold_sweep(_holdout_scores(training.production_chain(spark, folder)), LABEL, "p1")
+
+
 def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout predictions tagged TP/FP/TN/FN with a summary of their probabilities."""
     return metrics.error_tags(_holdout_scores(training.production_chain(spark, folder)), LABEL, "p1")
@@ -337,13 +342,18 @@ def out_of_fold_scoring(spark: SparkSession, folder: str) -> DataFrame:
     written = spark.read.parquet(path)
     written.filter(F.col("split") == "test").select(ID, "probability").write.parquet(
         new_output_dir(spark, "test-probabilities"))
+    log_run(spark, "out_of_fold", dict(training.PRODUCTION_GBT), _fold_auc(spark, folder, written).select(
+        F.coalesce(F.col("fold").cast("string"), F.lit("all")).alias("split"), "n_rows", "n_positive", "auc"))
     return written
 
 
 def ranking_auc(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of out-of-fold probabilities per fold and over all training rows."""
-    oof = out_of_fold_scoring(spark, folder).filter(F.col("split") == "train")
-    labelled = oof.join(feature_table(spark, folder).select(ID, LABEL), ID)
+    return _fold_auc(spark, folder, out_of_fold_scoring(spark, folder))
+
+
+def _fold_auc(spark: SparkSession, folder: str, scores: DataFrame) -> DataFrame:
+    labelled = scores.filter(F.col("split") == "train").join(feature_table(spark, folder).select(ID, LABEL), ID)
     per_fold = metrics.ranking_auc(labelled, LABEL, "probability", ["fold"])
     overall = metrics.ranking_auc(labelled, LABEL, "probability").select(
         F.lit(None).cast("int").alias("fold"), "n_rows", "n_positive", "auc")
@@ -373,25 +383,44 @@ def early_stopping_boost(spark: SparkSession, folder: str, rate: float = 0.02, m
 
     MLlib fits a fixed number of rounds and, for a fixed seed, a longer fit
     starts with the same trees; so fits grow by ``chunk`` rounds until the
-    best round is ``patience`` rounds behind, and the curve is cut there.
-    Per-round margins come from each tree's leaf values.
+    curve stops, and the model of the best round is a shorter fit, which is
+    saved. Per-round margins come from each tree's leaf values.
     """
     ft = feature_table(spark, folder).filter(F.col(LABEL).isNotNull())
     split = training.with_split(ft, seed=7)
-    rounds = chunk
-    while True:
-        chain = training.fit_chain(ft, "early_stop", training.production_estimator(
+
+    def boosted(rounds: int) -> training.FittedChain:
+        return training.fit_chain(ft, "early_stop", training.production_estimator(
             maxIter=rounds, stepSize=rate, subsamplingRate=1.0, featureSubsetStrategy="all"), {}, split=split)
-        curve = _learning_curve(spark, chain)
-        best = max(curve, key=lambda r: (r[2], -r[0]))
-        if best[0] + patience <= rounds or rounds >= max_rounds:
+
+    rounds = min(chunk, max_rounds)
+    while True:
+        curve = _learning_curve(spark, boosted(rounds))
+        best, last = stopping_round([valid for _, _, valid in curve], patience)
+        if last is not None or rounds >= max_rounds:
             break
         rounds = min(max_rounds, rounds + chunk)
-    last = min(rounds, best[0] + patience)
-    rows = [(r, tr, va, r == best[0]) for r, tr, va in curve if r <= last]
+    save_model(spark, boosted(max(1, best)).model, new_output_dir(spark, "early-stopped-model"),
+               ft.select(*curated.FEATURES).schema)
+    rows = [(r, tr, va, r == best) for r, tr, va in curve if last is None or r <= last]
     return spark.createDataFrame(rows, "round int, train_auc double, valid_auc double, is_best boolean")
 
 
+def stopping_round(scores: list[float | None], patience: int) -> tuple[int, int | None]:
+    """The best round and the round at which boosting stops (None if it goes on); rounds count from 1.
+
+    Boosting stops once ``patience`` rounds have passed without a new best score, so a later
+    peak doesn't count.
+    """
+    best, top = 0, None
+    for r, score in enumerate(scores, start=1):
+        if score is not None and (top is None or score > top):
+            best, top = r, score
+        elif r - best >= patience:
+            return best, r
+    return best, None
+
+
 def _learning_curve(spark: SparkSession, chain: training.FittedChain) -> list[tuple[int, float, float]]:
     trees, weights = treeshap.trees_of(chain.classifier)
     rows = chain.model.stages[1].transform(chain.model.stages[0].transform(chain.split))

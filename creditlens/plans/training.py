@@ -55,18 +55,20 @@ def rebalance(train_vec: DataFrame, over_ratio: float | None, under_ratio: float
 
     Returns ``(ID, LABEL, features)`` rows; synthetic rows get NULL ids.
     """
-    out = train_vec.select(ID, LABEL, "features")
-    if over_ratio:
-        counts = {r[LABEL]: r["n"] for r in out.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_new = int(over_ratio * counts.get(0, 0)) - counts.get(1, 0)
-        if n_new > 0:
-            minority = out.filter(F.col(LABEL) == 1).select(ID, vector_to_array("features").alias("_v"))
-            synth = sampling.smote(minority, ID, "_v", n_new, 5, seed)
-            out = out.unionByName(synth.select(F.lit(None).cast("long").alias(ID), F.lit(1).alias(LABEL),
-                                               array_to_vector("features").alias("features")))
+    rows = train_vec.select(ID, LABEL, "features")
+    if not over_ratio and not under_ratio:
+        return rows
+    counts = {r[LABEL]: r["n"] for r in rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    rare = counts.get(1, 0)
+    n_new = int(over_ratio * counts.get(0, 0)) - rare if over_ratio and rare > 1 else 0
+    out = rows
     if under_ratio:
-        keyed = out.withColumn("_k", F.coalesce(F.col(ID), F.lit(-1).cast("long")))
-        out = sampling.undersample(keyed, LABEL, "_k", under_ratio, 1, seed).drop("_k")
+        out = sampling.undersample(rows, LABEL, ID, under_ratio, 1, seed, minority_rows=rare + max(0, n_new))
+    if n_new > 0:
+        minority = rows.filter(F.col(LABEL) == 1).select(ID, vector_to_array("features").alias("_v"))
+        synth = sampling.smote(minority, ID, "_v", n_new, 5, seed)
+        out = out.unionByName(synth.select(F.lit(None).cast("long").alias(ID), F.lit(1).alias(LABEL),
+                                           array_to_vector("features").alias("features")))
     return out
 
 
@@ -128,7 +130,8 @@ def fit_chain(features: DataFrame, name: str, estimator_factory, params: dict,
         data = sampling.with_weights(data, LABEL, "weight")
     elif weights == "positive":
         data = data.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)))
-    data = sized_partitions(data.withColumn("label", F.col(LABEL).cast("double")), len(pre.features)).persist()
+    drawn = data.withColumn("label", F.col(LABEL).cast("double")).persist()  # rebalanced once, then counted
+    data = sized_partitions(drawn, len(pre.features)).persist()
     est = estimator_factory()
     if weights != "none":
         est = est.setWeightCol("weight")
@@ -136,6 +139,7 @@ def fit_chain(features: DataFrame, name: str, estimator_factory, params: dict,
     fitted = est.fit(data)
     fit_seconds = time.time() - t0
     data.unpersist()
+    drawn.unpersist()
     assembler = VectorAssembler(inputCols=[PREFIX + c for c in pre.features], outputCol="features")
     model = PipelineModel(stages=[pre.sql_stage(PREFIX), assembler, fitted])
     return FittedChain(name, pre, fitted, model, split, params, fit_seconds)
