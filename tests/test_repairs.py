@@ -30,3 +30,13 @@ def test_histogram_bins_hold_their_values(spark):
     for r in profile.histogram(table, ["x"], 30).collect():
         inside = [v for v in values if r.left_edge <= v < r.right_edge or r.bin == 29 and v == 3.0]
         assert r.n_rows == len(inside)
+
+
+def test_history_is_compared_with_the_current_application(spark):
+    row = spark.createDataFrame(
+        [(100.0, 20.0, 50.0, -10.0, 0.0, -5.0)],
+        "AMT_CREDIT double, AMT_ANNUITY double, APPROVED_AMT_CREDIT_MIN double, DAYS_BIRTH double, "
+        "DAYS_EMPLOYED double, BUREAU_DAYS_CREDIT_MEAN double")
+    added = study.history_ratios(row).drop(*row.columns).first().asDict()
+    assert added == {"APPROVED_AMT_CREDIT_MIN_TO_AMT_CREDIT": 0.5, "BUREAU_DAYS_CREDIT_MEAN_TO_DAYS_BIRTH": 0.5,
+                     "BUREAU_DAYS_CREDIT_MEAN_TO_DAYS_EMPLOYED": float("-inf")}
