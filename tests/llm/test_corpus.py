@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -171,15 +172,60 @@ def test_mix_meets_the_targets(docs, rows, empty):
 
 
 def test_language_model_is_normalised():
-    counts = np.array([40, 25, 10])
-    pairs = np.array([[5, 9, 1], [12, 0, 2], [0, 3, 6]])
+    pairs = np.array([[5, 9, 1, 25], [12, 0, 2, 11], [0, 3, 6, 1]])   # the last column is the end of a text
+    counts = np.append(pairs.sum(axis=1), 37)
     frequencies = np.array([0, 20, 8, 4, 2, 1, 1])
-    tokens = 75 + int((np.arange(7) * frequencies).sum())
-    model = language_model.build_model(tokens, 3 + int(frequencies.sum()), frequencies,
-                                       np.arange(3, dtype=np.uint64), counts, pairs)
+    tokens = int(counts.sum() + (np.arange(7) * frequencies).sum())
+    model = language_model.build_model(tokens, 4 + int(frequencies.sum()), frequencies)
     rare = sum(n * model.single(np.array([r]))[0] for r, n in enumerate(frequencies) if r)
-    assert model.single(counts).sum() + rare + model.unknown == pytest.approx(1)
-    assert (10 ** model.pairs).sum(axis=1) + 10 ** model.backoff * (rare + model.unknown) == pytest.approx(np.ones(3))
+    single = model.single(counts)
+    assert single.sum() + rare + model.unknown == pytest.approx(1)
+    factors = np.array([1, 0.4, 0.6, 0.7, 0.8, 0.9, 1])
+    few = np.stack([(pairs == r).sum(axis=1) for r in range(1, 6)])
+    scale, backoff = language_model.context_weights(counts[:3], few, (pairs > 0) @ single, factors, model.unknown)
+    given = pairs * factors[np.minimum(pairs, 6)] / counts[:3, None] * scale[:, None]
+    unseen = (pairs == 0) @ single + rare + model.unknown
+    assert given.sum(axis=1) + backoff * unseen == pytest.approx(np.ones(3))
+
+
+def test_language_model_counts_pairs_of_rare_words(spark):
+    """Invented words, most of them rare; every score equals a direct computation over all pairs."""
+    draw = random.Random(5)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.5)) % 5000}" for _ in range(60)) for _ in range(250)]
+    texts += [f"w1 rare{i} pair{i} w2" for i in range(60)] * 2
+    found = language_model.score_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") % 5 != 0,
+        chunk_bytes=20_000).collect()
+    words, pairs = Counter(), Counter()
+    for i, text in enumerate(texts):
+        own = [*text.split(), None]
+        words.update(own if i % 5 else [])
+        pairs.update(itertools.pairwise(own) if i % 5 else [])
+
+    def by_count(table):
+        return np.array([0, *[sum(n == r for n in table.values()) for r in range(1, 7)]])
+
+    model = language_model.build_model(sum(words.values()), len(words), by_count(words))
+    single = {w: float(model.single(np.array([n]))[0]) for w, n in words.items()}
+    factors = [*language_model.good_turing(by_count(pairs)), 1.0]
+    given, covered = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        given[a] += n * factors[min(n, 6)] / words[a]
+        covered[a] += single[b]
+
+    def chance(a, b):
+        alone = single.get(b, model.unknown)
+        if a not in words:
+            return alone
+        kept = min(given[a], 1 - 1 / (words[a] + 1))
+        if (a, b) in pairs:
+            return pairs[a, b] * factors[min(pairs[a, b], 6)] / words[a] * kept / given[a]
+        return (1 - kept) / (1 - covered[a]) * alone
+
+    for r in found:
+        own = [*texts[r.doc_id].split(), None]
+        first = math.log10(single.get(own[0], model.unknown))
+        assert r.score == pytest.approx(first + sum(math.log10(chance(a, b)) for a, b in itertools.pairwise(own)))
 
 
 def test_language_model_base_score(docs, rows, empty):
