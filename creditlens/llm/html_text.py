@@ -20,42 +20,62 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i ins kbd mark q rp rt ruby s samp small span "
              "strike strong sub sup time tt u var wbr img".split())
 #: Elements that never hold article text.
-FURNITURE = set("aside button datalist dialog footer form head iframe menu nav noscript object option script "
+FURNITURE = set("aside button datalist dialog footer head iframe menu nav noscript object option script "
                 "select style svg template textarea title".split())
-#: Names in class, id and role that mark the same kinds of parts.
-MARKS = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-            "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice "
-            "pagination popup promo related replies search share sharing sidebar social sponsor sponsored "
-            "subscribe toolbar widget".split())
+#: Whole names in class, id and role that hint at the same kinds of parts.
+MARKS = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments comments-area "
+            "complementary consent contentinfo cookie cookie-banner cookie-notice cookies disqus footer main-nav menu "
+            "modal nav navbar navigation newsletter notice pagination popup promo related related-posts replies search "
+            "share share-buttons sharing sidebar site-footer site-header social social-share sponsor sponsored "
+            "subscribe toolbar widget widget-area".split())
+#: Their ids name a topic, not a kind of part.
+TOPICS = set("h1 h2 h3 h4 h5 h6 section".split())
 ARTICLE = ("article", "main")
 
 
+class Hint:
+    """An element that looks like furniture by its name; what it holds decides."""
+
+    def __init__(self):
+        self.chars, self.article = 0, False
+
+
 class PageLines(HTMLParser):
-    """Collects ``(text, tags, region)`` for every block outside the page furniture.
+    """Collects ``(text, tags, region, in article)`` for every block outside the page furniture.
 
     Lines of one article share a region; elsewhere furniture separates regions.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []   # tag, starts furniture
-        self.hidden = self.articles = self.region = self.tags = 0
+        self.open: list[tuple[str, bool, Hint | None]] = []   # tag, is furniture, hint
+        self.hidden = self.articles = self.tags = self.chars = 0
+        self.hints: tuple[Hint, ...] = ()
         self.parts: list[str] = []
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.found: list[tuple[str, int, bool, tuple[Hint, ...]]] = []
+        self.breaks: list[tuple[int, Hint | None]] = []       # line before which a region begins, if the hint holds
 
     def _end_line(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, max(1, self.tags), self.region, self.articles > 0))
+            self.found.append((text, max(1, self.tags), self.articles > 0, self.hints))
+            self.chars += len(text)
+            for hint in self.hints:
+                hint.chars += len(text)
         self.parts, self.tags = [], 0
 
     def _is_furniture(self, tag, attrs):
-        if tag in FURNITURE or tag == "header" and not self.articles:
+        return tag in FURNITURE or tag not in ("html", "body", *ARTICLE) and ("hidden", None) in attrs
+
+    def _is_marked(self, tag, attrs):
+        if tag == "form" or tag == "header" and not self.articles:
             return True
-        if tag in ("html", "body", *ARTICLE) and not self.articles:
-            return False
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        return bool(names) and not MARKS.isdisjoint(re.split(r"[^a-z]+", names)) or ("hidden", None) in attrs
+        names = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in TOPICS))
+        return not MARKS.isdisjoint(names.lower().split())
+
+    def _break(self, hint=None):
+        if not self.articles:
+            self.breaks.append((len(self.found), hint))
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -63,15 +83,23 @@ class PageLines(HTMLParser):
             self._end_line()
         if tag in VOID:
             return
-        furniture = self._is_furniture(tag, attrs)
-        self.open.append((tag, furniture))
-        if furniture:
+        furniture, hint = self._is_furniture(tag, attrs), None
+        marked = not furniture and self._is_marked(tag, attrs)
+        if marked and (self.articles or tag not in ("html", "body", *ARTICLE)):
+            hint = Hint()
+        if furniture or hint:
             self._end_line()
-            self.hidden += 1
-            self.region += not self.articles
-        elif tag in ARTICLE:
-            self.region += not self.articles
+            self._break(hint)
+        self.open.append((tag, furniture, hint))
+        self.hidden += furniture
+        if tag in ARTICLE and not furniture:
+            if not marked and not self.hidden:
+                for outer in self.hints:
+                    outer.article = True
+            self._break()
             self.articles += 1
+        if hint:
+            self.hints += (hint,)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -82,14 +110,17 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self._end_line()
-        if not any(tag == t for t, _ in reversed(self.open)):
+        if not any(tag == t for t, *_ in reversed(self.open)):
             return
         while self.open:
-            closed, furniture = self.open.pop()
+            closed, furniture, hint = self.open.pop()
+            if hint:
+                self._end_line()
+                self.hints = self.hints[:-1]
             self.hidden -= furniture
             if closed in ARTICLE and not furniture:
                 self.articles -= 1
-                self.region += not self.articles
+                self._break()
             if closed == tag:
                 return
 
@@ -97,6 +128,16 @@ class PageLines(HTMLParser):
         if not self.hidden:
             self.parts.append(data)
 
+    def lines(self) -> list[tuple[str, int, int, bool]]:
+        """Lines outside hinted parts; a part with an article or most of the page's text is no furniture."""
+        def hides(hint):
+            return not hint.article and 2 * hint.chars <= self.chars
+
+        starts = [at for at, hint in self.breaks if hint is None or hides(hint)]
+        regions = np.searchsorted(starts, np.arange(len(self.found)), "right").tolist()
+        return [(text, tags, region, in_article) for (text, tags, in_article, hints), region
+                in zip(self.found, regions) if not any(map(hides, hints))]
+
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     reach = int(3 * sigma)
@@ -127,7 +168,7 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page._end_line()
-    lines = page.lines
+    lines = page.lines()
     if any(in_article for *_, in_article in lines):
         lines = [line for line in lines if line[3]]
     if not lines:

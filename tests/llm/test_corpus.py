@@ -291,6 +291,21 @@ def test_article_text_without_furniture(spark):
     assert found == {i: (t, len(t)) for i, t in wanted.items()}
 
 
+@pytest.mark.parametrize("page, wanted", [
+    ('<div class="content-sidebar-wrap"><main><p>Long text.</p></main></div>', "Long text."),
+    ('<div class="sidebar"><article><p>Long text.</p></article></div>', "Long text."),
+    ('<form><nav>Home</nav><div><p>Long text of the page.</p></div><div class="share">Send</div></form>',
+     "Long text of the page."),
+    ('<article><p>One.</p><h2 id="related-work">Two</h2><h2 id="search">Three</h2><section id="search-algorithms">'
+     '<p>Four.</p></section><div class="wide share">Send</div></article>', "One. Two Three Four."),
+    ('<article><p>Long text.</p></article><div class="comments"><article class="comment">Me too</article></div>',
+     "Long text."),
+])
+def test_named_parts_hide_no_article_text(page, wanted):
+    """Invented pages."""
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == wanted
+
+
 def test_packed_pieces_restore_every_document(docs, rows, empty):
     import os
     from tokenizers import Tokenizer
