@@ -179,10 +179,8 @@ def main_text(html: str | None) -> str:
     regions = np.array([line[2] for line in lines])
     for region in dict.fromkeys(regions.tolist()):
         own = np.flatnonzero(regions == region)
-        dense = own[high[own]]
-        if dense.size:
-            first, last = (own[0], own[-1]) if lines[own[0]][3] else (dense[0], dense[-1])
-            kept += [lines[i][0] for i in range(first, last + 1)]
+        if high[own].any():
+            kept += [lines[i][0] for i in own]
     return " ".join(kept)
 
 

@@ -306,6 +306,12 @@ def test_named_parts_hide_no_article_text(page, wanted):
     assert html_text.main_text(f"<html><body>{page}</body></html>") == wanted
 
 
+def test_short_lines_of_a_chosen_region_stay():
+    """Invented blocks."""
+    blocks = [c * n for c, n in zip("abcde", (30, 600, 600, 600, 40))]
+    assert html_text.main_text("".join(f"<p>{b}</p>" for b in blocks)) == " ".join(blocks)
+
+
 def test_packed_pieces_restore_every_document(docs, rows, empty):
     import os
     from tokenizers import Tokenizer
