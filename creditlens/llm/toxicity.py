@@ -77,18 +77,18 @@ def fit_weights(texts: list[str], toxic: list[int], least_docs: int = 4, feature
 def fit_toxicity(labelled: DataFrame, rows_per_class: int = 3000, most_chars: int = 20_000) -> ToxicityModel:
     """Fit on a bounded sample of rows with ``text`` and ``toxic`` (0 or 1; null rows are left out).
 
-    Takes up to ``rows_per_class`` texts of each class, of at most ``most_chars`` characters,
+    Takes up to ``rows_per_class`` different texts of each class, of at most ``most_chars`` characters,
     in hash order of the text.
     """
     usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & F.col("text").isNotNull() & (F.length("text") <= most_chars))
-    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    counts = dict(usable.groupBy("toxic").agg(F.approx_count_distinct("text", 0.02)).collect())
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     wanted = F.lit(False)
     for label, count in counts.items():
         wanted |= (F.col("toxic") == label) & (drawn < 1.5 * rows_per_class / count)
     first = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    sample = (usable.filter(wanted).withColumn("place", F.row_number().over(first))
+    sample = (usable.filter(wanted).dropDuplicates(["toxic", "text"]).withColumn("place", F.row_number().over(first))
               .filter(F.col("place") <= rows_per_class).orderBy("toxic", "place").collect())
     return fit_weights([r["text"] for r in sample], [r["toxic"] for r in sample])
 

@@ -278,6 +278,18 @@ def test_marked_words_raise_toxicity(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(table.limit(0))).count() == 0
 
 
+def test_copies_do_not_crowd_out_toxic_texts(spark):
+    """Invented texts; ``grumblox`` stands for an insult, and one toxic text has 30,000 copies."""
+    draw = random.Random(4)
+    made = [(" ".join(["".join(draw.choices("abcdeinorst", k=5)) for _ in range(30)] + ["grumblox"] * (i % 2)), i % 2)
+            for i in range(120)]
+    table = spark.createDataFrame(made, "text string, toxic int")
+    copies = spark.range(30_000).select(F.lit("one hot text").alias("text"), F.lit(1).alias("toxic"))
+    model = toxicity.fit_toxicity(table.union(copies), rows_per_class=50)
+    insult, clean = toxicity.score_texts([made[1][0], made[0][0]], model)
+    assert insult > 0.5 > clean
+
+
 def test_article_text_without_furniture(spark):
     """Invented pages."""
     page = ('<html><head><title>T</title><style>p{}</style></head><body><nav><a href="/">Home</a></nav>'
