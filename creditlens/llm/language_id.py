@@ -91,13 +91,14 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
     """
     usable = labelled.select("text", "lang").filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= most_chars))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    counts = (usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text", 0.02).alias("texts"))
+              .orderBy(F.desc("rows"), "lang").limit(most_languages).collect())
     if not counts:
         return LanguageModel([], np.zeros(1 << 16, np.uint8), *[np.zeros(0)] * 4)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     wanted: Column = F.lit(False)
     for row in counts:
-        wanted |= (F.col("lang") == row["lang"]) & (drawn < 3 * rows_per_language / row["count"])
+        wanted |= (F.col("lang") == row["lang"]) & (drawn < 3 * rows_per_language / row["texts"])
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = (usable.filter(wanted).dropDuplicates(["lang", "text"])
               .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= rows_per_language)

@@ -260,6 +260,16 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert {r.lang_pred for r in language_id.predict_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    """Two invented languages; one text of the first has 30,000 copies."""
+    draw = random.Random(6)
+    made = [(" ".join("".join(draw.choices(("krtzwun", "aeioust")[i % 2], k=4)) for _ in range(30)),
+             ("hard", "soft")[i % 2]) for i in range(80)]
+    copies = spark.range(30_000).select(F.lit(made[1][0]).alias("text"), F.lit("soft").alias("lang"))
+    model = language_id.fit_languages(spark.createDataFrame(made, "text string, lang string").union(copies), 20)
+    assert language_id._predict([t for t, _ in made], model)[0] == [lang for _, lang in made]
+
+
 def test_marked_words_raise_toxicity(spark, empty):
     """The word ``grumblox`` stands for an insult; the texts are invented."""
     draw = random.Random(2)
