@@ -8,8 +8,11 @@ regression per language is fitted. Texts are scored in batches by matrix product
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,53 +21,44 @@ from pyspark.sql import functions as F
 from creditlens.llm.common import release_free_memory, text_or_empty
 from creditlens.session import ship_library
 
-LETTERS = 64
+HASH_BITS = 20
 UNKNOWN = "und"
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    letters: np.ndarray    # UTF-16 unit -> symbol; 0 is no letter, 1 a rare letter
-    grams: np.ndarray      # n-gram codes that occur in a landmark
+    grams: np.ndarray      # hashed n-grams that occur in a landmark
     landmarks: np.ndarray  # n-gram x landmark, 1 if present
     sizes: np.ndarray      # distinct n-grams of each landmark
     weights: np.ndarray    # landmark x language
 
 
-def _codes(symbols: np.ndarray) -> np.ndarray:
-    """Codes of all n-grams of one to three symbols."""
-    s = symbols.astype(np.int32)
-    two = s[:-1] * LETTERS + s[1:]
-    three = two[:-1] * LETTERS + s[2:]
-    return np.concatenate([s, two + LETTERS, three + LETTERS + LETTERS ** 2])
-
-
-def _symbols(text: str, letters: np.ndarray) -> np.ndarray:
-    return letters[np.frombuffer(text.encode("utf-16-le", "surrogatepass"), np.uint16)]
+@cache
+def _letter_table() -> np.ndarray:
+    """Lower-case code point of every letter and combining mark, 0 for all other characters."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for c in map(chr, range(len(table))):
+        if category(c)[0] in "LM":
+            lower = c.lower()
+            table[ord(c)] = ord(lower if len(lower) == 1 else c)
+    return table
 
 
-def _letter_table(texts: list[str]) -> np.ndarray:
-    """Symbols of the letters that are most frequent in ``texts``, both cases alike."""
-    counts = np.bincount(np.frombuffer("".join(texts).lower().encode("utf-16-le", "surrogatepass"), np.uint16),
-                         minlength=1 << 16)
-    surrogate = range(0xD800, 0xE000)
-    common = [c for c in np.argsort(-counts, kind="stable")[:4 * LETTERS] if counts[c] and chr(c).isalpha()]
-    symbol = {int(c): i + 2 for i, c in enumerate(common[:LETTERS - 2])}
-    table = np.zeros(1 << 16, np.uint8)
-    for c in range(1 << 16):
-        if c in surrogate or chr(c).isalpha():
-            lower = chr(c).lower() if c not in surrogate else ""
-            table[c] = symbol.get(ord(lower), 1) if len(lower) == 1 else 1
-    return table
+def _codes(text: str) -> np.ndarray:
+    """Hashes of all n-grams of one to three characters; whatever is no letter counts as one character."""
+    one = _letter_table()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+    two = (one[:-1] + np.uint32(1)) * np.uint32(0x9E3779B1) ^ one[1:]
+    three = (two[:-1] + np.uint32(2)) * np.uint32(0x85EBCA77) ^ one[2:]
+    return (np.concatenate([one, two, three]) * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - HASH_BITS)
 
 
-def _present(texts: list[str], letters: np.ndarray) -> list[np.ndarray]:
-    """Distinct n-gram codes of each text."""
-    seen = np.zeros(LETTERS + LETTERS ** 2 + LETTERS ** 3, bool)
+def _present(texts: list[str]) -> list[np.ndarray]:
+    """Distinct hashed n-grams of each text."""
+    seen = np.zeros(1 << HASH_BITS, bool)
     out = []
     for text in texts:
-        seen[_codes(_symbols(text, letters))] = True
+        seen[_codes(text)] = True
         found = np.flatnonzero(seen)
         seen[found] = False
         out.append(found)
@@ -72,7 +66,7 @@ def _present(texts: list[str], letters: np.ndarray) -> list[np.ndarray]:
 
 
 def _kernel(present: list[np.ndarray], grams, landmarks, sizes) -> np.ndarray:
-    column = np.full(LETTERS + LETTERS ** 2 + LETTERS ** 3, -1, np.int32)
+    column = np.full(1 << HASH_BITS, -1, np.int32)
     column[grams] = np.arange(len(grams))
     rows = np.zeros((len(present), len(grams)), np.float32)
     for i, codes in enumerate(present):
@@ -94,7 +88,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
     counts = (usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text", 0.02).alias("texts"))
               .orderBy(F.desc("rows"), "lang").limit(most_languages).collect())
     if not counts:
-        return LanguageModel([], np.zeros(1 << 16, np.uint8), *[np.zeros(0)] * 4)
+        return LanguageModel([], *[np.zeros(0)] * 4)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     wanted: Column = F.lit(False)
     for row in counts:
@@ -105,8 +99,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
               .orderBy("place", "lang").collect())
     texts, langs = [r["text"] for r in sample], [r["lang"] for r in sample]
     languages = sorted(set(langs))
-    letters = _letter_table(texts)
-    present = _present(texts, letters)
+    present = _present(texts)
     chosen = [i for i, r in enumerate(sample) if r["place"] <= landmarks_per_language]
     grams = np.unique(np.concatenate([present[i] for i in chosen]))
     marks = np.zeros((len(grams), len(chosen)), np.uint8)
@@ -122,16 +115,15 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
     balance = (1.0 / np.array([langs.count(x) for x in langs]))[:, None]
     solved = np.linalg.solve(features.T @ (features * balance) + ridge * np.eye(features.shape[1]) / len(langs),
                              features.T @ (targets * balance))
-    return LanguageModel(languages, letters, grams, marks, sizes, (root @ solved).astype(np.float32))
+    return LanguageModel(languages, grams, marks, sizes, (root @ solved).astype(np.float32))
 
 
 def _predict(texts: list[str], model: LanguageModel) -> tuple[list[str], list[float]]:
     names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    lettered = [i for i, t in enumerate(texts) if model.languages and _symbols(t, model.letters).any()]
+    lettered = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
     for at in range(0, len(lettered), 256):
         own = lettered[at:at + 256]
-        kernel = _kernel(_present([texts[i] for i in own], model.letters),
-                         model.grams, model.landmarks, model.sizes)
+        kernel = _kernel(_present([texts[i] for i in own]), model.grams, model.landmarks, model.sizes)
         outputs = kernel @ model.weights
         best = outputs.argmax(axis=1)
         for i, b, value in zip(own, best, outputs.max(axis=1)):

@@ -270,6 +270,17 @@ def test_copies_do_not_crowd_out_a_language(spark):
     assert language_id._predict([t for t, _ in made], model)[0] == [lang for _, lang in made]
 
 
+def test_rare_letters_tell_languages_apart(spark):
+    """Invented words: many scripts, and two languages that differ in one letter of a rare script."""
+    draw = random.Random(8)
+    alphabets = {f"script{k}": "".join(map(chr, range(0x4E00 + 40 * k, 0x4E28 + 40 * k))) for k in range(6)}
+    alphabets |= {"ru": "абвгдеыыы", "uk": "абвгдеііі"}
+    made = [(" ".join("".join(draw.choices(letters, k=4)) for _ in range(60 if lang[0] == "s" else 6)), lang)
+            for lang, letters in alphabets.items() for _ in range(30)]
+    model = language_id.fit_languages(spark.createDataFrame(made, "text string, lang string"))
+    assert language_id._predict([t for t, _ in made], model)[0] == [lang for _, lang in made]
+
+
 def test_marked_words_raise_toxicity(spark, empty):
     """The word ``grumblox`` stands for an insult; the texts are invented."""
     draw = random.Random(2)
