@@ -281,6 +281,12 @@ def test_rare_letters_tell_languages_apart(spark):
     assert language_id._predict([t for t, _ in made], model)[0] == [lang for _, lang in made]
 
 
+def test_texts_without_letters_have_no_language(spark):
+    table = spark.createDataFrame([("some words", "en"), ("des mots", "fr")], "text string, lang string")
+    found = language_id._predict(["\U0001F600 \U0001F680", "\U00010330"], language_id.fit_languages(table))[0]
+    assert found[0] == "und" and found[1] != "und"
+
+
 def test_marked_words_raise_toxicity(spark, empty):
     """The word ``grumblox`` stands for an insult; the texts are invented."""
     draw = random.Random(2)
