@@ -13,8 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditlens.llm import (components, exact_dedup, fingerprints, html_text, language_id, language_model, mixing,
                             ngram_join, packing, sharding, toxicity)
+from creditlens.llm.common import stored
 
 BLANK = r"[\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, size string, bucket string, part string"
@@ -351,6 +353,23 @@ def test_short_lines_of_a_chosen_region_stay():
     assert html_text.main_text("".join(f"<p>{b}</p>" for b in blocks)) == " ".join(blocks)
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    """Invented texts: rows delivered twice, two texts under one id, and rows without an id."""
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(30)) for _ in range(6)]
+    near = texts[5] + " more"
+    made = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[1]), (None, texts[3]),
+            (None, texts[4]), (4, texts[5]), (4, near)]
+    docs = spark.createDataFrame([(i, t, "en", "x") for i, t in made], "doc_id long, text string, lang string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("language_id", "exact_dedup", "ngram_jaccard_join"):
+        docs = stored(stages[name](spark, docs, ""), name)
+    kept = [r.text for r in docs.collect()]
+    assert len(kept) == 6 and set(texts[:5]) < set(kept) and (texts[5] in kept) != (near in kept)
+    mixed = {r.text for r in stages["source_mixing"](spark, docs, "").collect()}
+    assert mixed == set(kept)
+
+
 def test_packed_pieces_restore_every_document(docs, rows, empty):
     import os
     from tokenizers import Tokenizer
