@@ -68,3 +68,21 @@ def numbered(df: DataFrame, group: list[str], order: list[str], name: str,
     return (dealt.withColumn("_within", within).join(shift, keys)
             .withColumn(name, (F.col("_within") + F.col("_shift")).cast("long"))
             .drop("_lane", "_within", "_shift"))
+
+
+def in_order(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 in the given order, nulls first.
+
+    The table is dealt to ranges of (group, order), so a group with very many rows is numbered in
+    several tasks; a range continues the count of the ranges before it. Only one group can
+    reach from one range into the next, so the rows that carry the counts over are fewer than the ranges.
+    """
+    ranged = stored(df.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("_carried", F.sum("_rows").over(before)).filter("_carried is not null")
+               .select(group, "_range", "_carried"))
+    within = F.row_number().over(Window.partitionBy("_range", group).orderBy(*order)) - 1
+    return (ranged.withColumn("_within", within).join(F.broadcast(carried), [group, "_range"], "left")
+            .withColumn(name, (F.col("_within") + F.coalesce("_carried", F.lit(0))).cast("long"))
+            .drop("_range", "_within", "_carried"))

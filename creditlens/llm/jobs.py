@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import (exact_dedup, fingerprints, html_text, language_id, language_model, mixing,
+from creditlens.llm import (collocations, exact_dedup, fingerprints, html_text, language_id, language_model, line_dedup, mixing,
                             ngram_join, packing, sharding, toxicity)
 from creditlens.llm.common import read
 
@@ -77,3 +77,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in windows of 4,096 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that many documents repeat."""
+    return line_dedup.drop_repeated_lines(read(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language."""
+    return collocations.mine_collocations(read(spark, folder, "documents"))
