@@ -44,6 +44,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return _mixed(phrase * np.uint64(3) + word)
+
+
 def _words(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte, length and piece of every word of a text buffer."""
     kinds, numbers = _byte_tables()
@@ -126,9 +130,12 @@ def count_extensions(batches, size: int, frequent: np.ndarray):
     counter = _Counter()
 
     def rows():
-        ids, counts, prefix, following = counter.take()
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x.view(np.int64)) for x in (prefix, following, ids, counts)], names=["prefix", "next", "id", "n"])
+        _, counts, prefix, following = counter.take()
+        for at in range(0, len(counts), 1 << 16):
+            own = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(prefix[own].view(np.int64)), pa.array(following[own].view(np.int64)),
+                 pa.array(counts[own].astype(np.int32))], names=["prefix", "next", "n"])
 
     for lang, raw in _buffers(batches):
         words, _, _, piece = _words(np.frombuffer(raw, np.uint8))
@@ -136,18 +143,27 @@ def count_extensions(batches, size: int, frequent: np.ndarray):
             continue
         phrase = words = _mixed(words ^ _language_number(lang))
         for k in range(2, size):
-            phrase = _mixed(phrase[:-1] * np.uint64(3) + words[k - 1:])
+            phrase = _extended(phrase[:-1], words[k - 1:])
         usual = _marked(frequent, phrase)
         at = np.flatnonzero(usual[:-1] & usual[1:] & (piece[size - 1:] == piece[:1 - size]))
         prefix, following = phrase[at], words[at + size - 1]
-        counter.add(_mixed(prefix * np.uint64(3) + following), np.ones(len(at), np.int64), prefix, following)
+        counter.add(_extended(prefix, following), np.ones(len(at), np.int64), prefix, following)
         if counter.full():
-            yield rows()
+            yield from rows()
     if counter.size:
-        yield rows()
+        yield from rows()
     release_free_memory()
 
 
+def name_extensions(batches):
+    """Add the ids of the phrases that prefixes and next words make up."""
+    import pyarrow as pa
+    for batch in batches:
+        prefix, following = [batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "next")]
+        ids = pa.array(_extended(prefix, following).view(np.int64))
+        yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "id"])
+
+
 def _marked(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     spot = (ids >> np.uint64(64 - MAP_BITS)).astype(np.int64)
     return (bits[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)
@@ -187,8 +203,9 @@ def mine_collocations(docs: DataFrame, least: int = 100, longest: int = 5, per_l
     for size in range(2, longest + 1):
         shared = spark.sparkContext.broadcast(_bit_map(levels[-1]))
         stripes = texts.mapInArrow(lambda batches, size=size, shared=shared: count_extensions(batches, size, shared.value),
-                                   "prefix long, next long, id long, n long")
-        extensions = stripes.groupBy("prefix", "next", "id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+                                   "prefix long, next long, n int")
+        extensions = (stripes.groupBy("prefix", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+                      .mapInArrow(name_extensions, "prefix long, next long, n long, id long"))
         following = levels[0].select(F.col("id").alias("next"), F.col("phrase").alias("word"))
         levels.append(stored(
             extensions.join(levels[-1].select("lang", "phrase", F.col("id").alias("prefix")), "prefix")

@@ -135,7 +135,7 @@ def test_collocations_of_small_chunks(spark, monkeypatch):
     found = Counter()
     for part in collocations.count_extensions([batch], 2, everything):
         for row in part.to_pylist():
-            found[row["id"]] += row["n"]
+            found[row["prefix"], row["next"]] += row["n"]
     assert sorted(found.values()) == [20, 40, 60]
 
 
