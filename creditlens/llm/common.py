@@ -30,6 +30,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def middle(column: str, most_chars: int) -> Column:
+    """The middle ``most_chars`` characters of a text, or all of a shorter one."""
+    start = F.greatest(F.lit(0), F.length(column) - most_chars) / 2
+    return F.substring(column, start.cast("int") + 1, F.lit(most_chars))
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space."""
     inner = F.btrim(text, F.lit(" \t\n\x0b\f\r"))

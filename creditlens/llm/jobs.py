@@ -57,7 +57,7 @@ def held_out_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read(spark, folder, "documents")
     labels = read(spark, folder, "labels").select("doc_id", "toxic").filter(fold(3) != 1)
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

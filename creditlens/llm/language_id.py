@@ -11,17 +11,18 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from unicodedata import category
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import release_free_memory, text_or_empty
+from creditlens.llm.common import middle, release_free_memory, text_or_empty
 from creditlens.session import ship_library
 
 HASH_BITS = 20
+BLOCK = 256       # texts whose kernel is computed at once
 UNKNOWN = "und"
 
 
@@ -33,6 +34,11 @@ class LanguageModel:
     sizes: np.ndarray      # distinct n-grams of each landmark
     weights: np.ndarray    # landmark x language
 
+    @cached_property
+    def presence(self) -> np.ndarray:
+        """Landmarks as floating point numbers, converted once in each worker."""
+        return self.landmarks.astype(np.float32)
+
 
 @cache
 def _letter_table() -> np.ndarray:
@@ -73,20 +79,19 @@ def _kernel(present: list[np.ndarray], grams, landmarks, sizes) -> np.ndarray:
         own = column[codes]
         rows[i, own[own >= 0]] = 1
     own_sizes = np.array([max(1, len(codes)) for codes in present], np.float32)
-    return (rows @ landmarks.astype(np.float32)) / np.sqrt(own_sizes[:, None] * sizes[None, :])
+    return (rows @ landmarks) / np.sqrt(own_sizes[:, None] * sizes[None, :])
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_per_language: int = 16,
-                  most_chars: int = 20_000, most_languages: int = 200, ridge: float = 1e-2) -> LanguageModel:
+                  most_chars: int = 20_000, ridge: float = 1e-2) -> LanguageModel:
     """Fit on a bounded sample of rows with ``text`` and ``lang``.
 
-    At most ``rows_per_language`` different texts of up to ``most_chars`` characters are taken
-    for each of the ``most_languages`` most frequent languages, in hash order of the text.
+    At most ``rows_per_language`` different texts are taken for each language, in hash order of the
+    text; of longer texts, the middle ``most_chars`` characters are used.
     """
     usable = labelled.select("text", "lang").filter(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= most_chars))
-    counts = (usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text", 0.02).alias("texts"))
-              .orderBy(F.desc("rows"), "lang").limit(most_languages).collect())
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("texts")).collect()
     if not counts:
         return LanguageModel([], *[np.zeros(0)] * 4)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
@@ -96,7 +101,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = (usable.filter(wanted).dropDuplicates(["lang", "text"])
               .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= rows_per_language)
-              .orderBy("place", "lang").collect())
+              .select("lang", "place", middle("text", most_chars).alias("text")).orderBy("place", "lang").collect())
     texts, langs = [r["text"] for r in sample], [r["lang"] for r in sample]
     languages = sorted(set(langs))
     present = _present(texts)
@@ -106,7 +111,9 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
     for j, i in enumerate(chosen):
         marks[np.searchsorted(grams, present[i]), j] = 1
     sizes = marks.sum(axis=0).astype(np.float32)
-    kernel = _kernel(present, grams, marks, sizes).astype(np.float64)
+    dense = marks.astype(np.float32)
+    kernel = np.concatenate([_kernel(present[at:at + BLOCK], grams, dense, sizes)
+                             for at in range(0, len(present), BLOCK)]).astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[chosen])
     strong = values > 1e-6 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
@@ -121,9 +128,9 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 300, landmarks_p
 def _predict(texts: list[str], model: LanguageModel) -> tuple[list[str], list[float]]:
     names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
     lettered = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
-    for at in range(0, len(lettered), 256):
-        own = lettered[at:at + 256]
-        kernel = _kernel(_present([texts[i] for i in own]), model.grams, model.landmarks, model.sizes)
+    for at in range(0, len(lettered), BLOCK):
+        own = lettered[at:at + BLOCK]
+        kernel = _kernel(_present([texts[i] for i in own]), model.grams, model.presence, model.sizes)
         outputs = kernel @ model.weights
         best = outputs.argmax(axis=1)
         for i, b, value in zip(own, best, outputs.max(axis=1)):
@@ -132,7 +139,11 @@ def _predict(texts: list[str], model: LanguageModel) -> tuple[list[str], list[fl
 
 
 def language_column(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
-    """A function that maps a text column to ``lang_pred`` and ``score``."""
+    """A function that maps a text column to ``lang_pred`` and ``score``.
+
+    It is marked as nondeterministic, so that Spark never runs it twice for columns and
+    filters that use its result.
+    """
     import pandas as pd
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -143,7 +154,7 @@ def language_column(spark: SparkSession, model: LanguageModel) -> Callable[[Colu
         release_free_memory()
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return predicted
+    return predicted.asNondeterministic()
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import text_or_empty
+from creditlens.llm.common import middle, stored, text_or_empty
 from creditlens.session import ship_library
 
 HASH_BITS = 20
@@ -23,14 +23,14 @@ class ToxicityModel:
 
 def _grams(text: str) -> np.ndarray:
     """Hashed character n-grams of the lower-case text, in order, with repeats."""
-    raw = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint64)
-    found, code = [], raw
+    letters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    found, code = [], letters
     for n in range(2, max(ORDERS) + 1):
         if len(code) < 2:
             break
-        code = code[:-1] | (raw[n - 1:] << np.uint64(8 * (n - 1)))
+        code = code[:-1] * np.uint64(0xD1342543DE82EF95) + letters[n - 1:]
         if n in ORDERS:
-            mixed = (code + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (code ^ code >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
             found.append((mixed >> np.uint64(64 - HASH_BITS)).astype(np.int32))
     return np.concatenate(found) if found else np.zeros(0, np.int32)
 
@@ -74,22 +74,44 @@ def fit_weights(texts: list[str], toxic: list[int], least_docs: int = 4, feature
     return ToxicityModel(weights, float(w[-1]))
 
 
+def _drawn(labelled: DataFrame, rows_per_class: int) -> DataFrame:
+    """Up to ``rows_per_class`` rows of each class with different ``text_hash``, in its order."""
+    counts = dict(labelled.groupBy("toxic").agg(F.approx_count_distinct("text_hash", 0.02)).collect())
+    drawn = F.pmod("text_hash", F.lit(1 << 30)) / float(1 << 30)
+    wanted = F.lit(False)
+    for label, count in counts.items():
+        wanted |= (F.col("toxic") == label) & (drawn < 1.5 * rows_per_class / count)
+    first = Window.partitionBy("toxic").orderBy("text_hash")
+    return (labelled.filter(wanted).dropDuplicates(["toxic", "text_hash"]).withColumn("place", F.row_number().over(first))
+            .filter(F.col("place") <= rows_per_class))
+
+
+def _labels(table: DataFrame, *columns) -> DataFrame:
+    return table.select(F.col("toxic").cast("int").alias("toxic"), *columns).filter(F.col("toxic").isin(0, 1))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000) -> DataFrame:
+    """Texts with their labels for fitting, up to ``rows_per_class`` different ones of each class.
+
+    Only ids and hashes of texts are joined with all labels; the texts of the chosen documents
+    are fetched afterwards.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).filter(F.col("text").isNotNull())
+    chosen = stored(_drawn(hashed.join(_labels(labels, "doc_id"), "doc_id"), rows_per_class)
+                    .select("doc_id", "text_hash", "toxic"), "labelled-documents")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "toxic"))
+
+
 def fit_toxicity(labelled: DataFrame, rows_per_class: int = 3000, most_chars: int = 20_000) -> ToxicityModel:
     """Fit on a bounded sample of rows with ``text`` and ``toxic`` (0 or 1; null rows are left out).
 
-    Takes up to ``rows_per_class`` different texts of each class, of at most ``most_chars`` characters,
-    in hash order of the text.
+    Takes up to ``rows_per_class`` different texts of each class, in hash order of the text; of
+    longer texts, the middle ``most_chars`` characters are used.
     """
-    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter(
-        F.col("toxic").isin(0, 1) & F.col("text").isNotNull() & (F.length("text") <= most_chars))
-    counts = dict(usable.groupBy("toxic").agg(F.approx_count_distinct("text", 0.02)).collect())
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    wanted = F.lit(False)
-    for label, count in counts.items():
-        wanted |= (F.col("toxic") == label) & (drawn < 1.5 * rows_per_class / count)
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    sample = (usable.filter(wanted).dropDuplicates(["toxic", "text"]).withColumn("place", F.row_number().over(first))
-              .filter(F.col("place") <= rows_per_class).orderBy("toxic", "place").collect())
+    usable = _labels(labelled, "text", F.xxhash64("text").alias("text_hash")).filter(F.col("text").isNotNull())
+    sample = (_drawn(usable, rows_per_class).select("toxic", "place", middle("text", most_chars).alias("text"))
+              .orderBy("toxic", "place").collect())
     return fit_weights([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 
