@@ -22,22 +22,41 @@ INLINE = set("a abbr b bdi bdo cite code data dfn em font i ins kbd mark q rp rt
 #: Elements that never hold article text.
 FURNITURE = set("aside button datalist dialog footer head iframe menu nav noscript object option script "
                 "select style svg template textarea title".split())
-#: Whole names in class, id and role that hint at the same kinds of parts.
-MARKS = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments comments-area "
-            "complementary consent contentinfo cookie cookie-banner cookie-notice cookies disqus footer main-nav menu "
-            "modal nav navbar navigation newsletter notice pagination popup promo related related-posts replies search "
-            "share share-buttons sharing sidebar site-footer site-header social social-share sponsor sponsored "
-            "subscribe toolbar widget widget-area".split())
+#: Words in class, id and role that name parts outside an article, and words for the part's form or place.
+PARTS = set("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs complementary consent "
+            "contentinfo cookie cookies footer header menu modal nav navbar navigation newsletter notice pagination "
+            "popup promo related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+COMMENTS = set("comment comments commentlist disqus replies reply respond".split())
+FORMS = set("area bar block bottom box buttons container form inner left list links main outer page post posts primary "
+            "right section secondary site thread top user wrap wrapper".split())
 #: Their ids name a topic, not a kind of part.
-TOPICS = set("h1 h2 h3 h4 h5 h6 section".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = ("article", "main")
 
 
 class Hint:
-    """An element that looks like furniture by its name; what it holds decides."""
+    """An element that may be no part of the article; what it holds decides.
 
-    def __init__(self):
-        self.chars, self.article = 0, False
+    Kinds: ``part`` and ``comments`` by name, ``neutral`` for elements that often wrap whole pages,
+    ``inner`` for articles within another one, which are mostly reader comments or teasers.
+    """
+
+    def __init__(self, kind: str):
+        self.kind, self.chars, self.article = kind, 0, False
+
+
+def named_kind(names: list[str], in_article: bool = False) -> str | None:
+    """What names say about an element; a name counts if all of its words name a part, a form or a place.
+
+    What is called a header within an article holds its headline.
+    """
+    kinds = set()
+    for name in names:
+        words = set(re.split(r"[-_]+|(?<=[a-z])(?=[A-Z])", name))
+        words = {w.lower() for w in words if w and not w.isdigit()}
+        if words <= PARTS | COMMENTS | FORMS and not (in_article and "header" in words):
+            kinds |= {"comments"} if words & COMMENTS else {"part"} if words & PARTS else set()
+    return "comments" if "comments" in kinds else "part" if kinds else None
 
 
 class PageLines(HTMLParser):
@@ -50,6 +69,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, Hint | None]] = []   # tag, is furniture, hint
         self.hidden = self.articles = self.tags = self.chars = 0
+        self.headers = self.headings = 0                      # open headers of articles, and headings
         self.hints: tuple[Hint, ...] = ()
         self.parts: list[str] = []
         self.found: list[tuple[str, int, bool, tuple[Hint, ...]]] = []
@@ -67,11 +87,19 @@ class PageLines(HTMLParser):
     def _is_furniture(self, tag, attrs):
         return tag in FURNITURE or tag not in ("html", "body", *ARTICLE) and ("hidden", None) in attrs
 
-    def _is_marked(self, tag, attrs):
-        if tag == "form" or tag == "header" and not self.articles:
-            return True
-        names = " ".join(v for k, v in attrs if v and (k in ("class", "role") or k == "id" and tag not in TOPICS))
-        return not MARKS.isdisjoint(names.lower().split())
+    def _kind(self, tag, attrs) -> str | None:
+        if tag == "article" and self.articles:
+            outer = "inner"
+        else:
+            outer = "neutral" if tag == "form" or tag == "header" and not self.articles else None
+        if tag in HEADINGS or tag in ("html", "body") or tag in ARTICLE and not self.articles:
+            return outer
+        names = {k: v.split() for k, v in attrs if v and k in ("class", "id", "role")}
+        kind = named_kind([name for own in names.values() for name in own], self.articles > 0)
+        if tag == "section" and kind == "part":
+            kind = named_kind([name for k, own in names.items() if k != "id" for name in own],
+                              self.articles > 0)
+        return kind or outer
 
     def _break(self, hint=None):
         if not self.articles:
@@ -84,16 +112,18 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         furniture, hint = self._is_furniture(tag, attrs), None
-        marked = not furniture and self._is_marked(tag, attrs)
-        if marked and (self.articles or tag not in ("html", "body", *ARTICLE)):
-            hint = Hint()
+        kind = None if furniture else self._kind(tag, attrs)
+        if kind:
+            hint = Hint(kind)
         if furniture or hint:
             self._end_line()
             self._break(hint)
         self.open.append((tag, furniture, hint))
         self.hidden += furniture
+        self.headers += tag == "header" and self.articles > 0
+        self.headings += tag in HEADINGS
         if tag in ARTICLE and not furniture:
-            if not marked and not self.hidden:
+            if kind in (None, "inner") and not self.hidden and not any(h.kind == "comments" for h in self.hints):
                 for outer in self.hints:
                     outer.article = True
             self._break()
@@ -118,6 +148,8 @@ class PageLines(HTMLParser):
                 self._end_line()
                 self.hints = self.hints[:-1]
             self.hidden -= furniture
+            self.headers -= closed == "header" and self.articles > 0
+            self.headings -= closed in HEADINGS
             if closed in ARTICLE and not furniture:
                 self.articles -= 1
                 self._break()
@@ -125,18 +157,31 @@ class PageLines(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.hidden:
+        if not self.hidden and (self.headings or not self.headers):
             self.parts.append(data)
 
     def lines(self) -> list[tuple[str, int, int, bool]]:
-        """Lines outside hinted parts; a part with an article or most of the page's text is no furniture."""
+        """Lines outside hinted parts, or all lines if nothing else is left.
+
+        A part that holds the page's article stays. So does a neutral one with most of the page's text, and
+        an article within another one that is at least half as long as the longest text of its kind.
+        """
+        inner = [hint for *_, hints in self.found for hint in hints if hint.kind == "inner"]
+        outside = sum(len(text) for text, _, in_article, hints in self.found if in_article and not hints)
+        longest = max([outside, *[hint.chars for hint in inner]])
+
         def hides(hint):
-            return not hint.article and 2 * hint.chars <= self.chars
+            if hint.kind == "inner":
+                return 2 * hint.chars < longest
+            return not hint.article and not (hint.kind == "neutral" and 2 * hint.chars > self.chars)
 
+        hidden = [any(map(hides, hints)) for *_, hints in self.found]
+        if all(hidden):
+            hidden = [False] * len(hidden)
         starts = [at for at, hint in self.breaks if hint is None or hides(hint)]
         regions = np.searchsorted(starts, np.arange(len(self.found)), "right").tolist()
-        return [(text, tags, region, in_article) for (text, tags, in_article, hints), region
-                in zip(self.found, regions) if not any(map(hides, hints))]
+        return [(text, tags, region, in_article) for (text, tags, in_article, _), region, gone
+                in zip(self.found, regions, hidden) if not gone]
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:

@@ -84,7 +84,7 @@ class WordEncoder:
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         stem = text.rstrip(MARKS) if self.loose_marks else text
-        if stem != text and stem.isalpha():
+        if stem != text and stem.isalpha() and is_normalized("NFC", text):
             return self.ids[stem.encode()] + self.ids[text[len(stem):].encode()]
         plain = self.plain_words and text.isalpha() and (
             text.isascii() or text.islower() and is_normalized("NFC", text))

@@ -341,6 +341,18 @@ def test_article_text_without_furniture(spark):
      '<p>Four.</p></section><div class="wide share">Send</div></article>', "One. Two Three Four."),
     ('<article><p>Long text.</p></article><div class="comments"><article class="comment">Me too</article></div>',
      "Long text."),
+    ('<article><p>Text.</p><div class="comments"><p>Longer than the text itself.</p></div></article>', "Text."),
+    ('<div><p>Text.</p></div><div class="comments"><p>Longer than the text itself.</p></div>', "Text."),
+    ('<article><p>Long text.</p><section id="comments"><p>Me too, and more so.</p></section></article>', "Long text."),
+    ('<main><p>Long text.</p><ol class="comment-list"><li>Me too, and more so</li></ol></main>', "Long text."),
+    ('<main><p>Long text.</p></main><div id="disqus_thread"><p>Me too, and more so</p></div>', "Long text."),
+    ('<div><p>Long text.</p></div><div class="sidebar-right"><p>Other pages of this kind</p></div>', "Long text."),
+    ('<main><h1>Head</h1><p>A text that is long enough.</p><article>Me too</article><article>Not me</article></main>',
+     "Head A text that is long enough."),
+    ('<main><article><p>A text that is long enough.</p></article></main>', "A text that is long enough."),
+    ('<article><header><h1>Head</h1><p>By A. Writer, today</p></header><p>Long text.</p></article>', "Head Long text."),
+    ('<article><div class="post-header"><h1>Head</h1></div><p>Long text.</p></article>', "Head Long text."),
+    ('<div class="notice"><p>All there is.</p></div>', "All there is."),
 ])
 def test_named_parts_hide_no_article_text(page, wanted):
     """Invented pages."""
@@ -387,3 +399,44 @@ def test_packed_pieces_restore_every_document(docs, rows, empty):
         ends = list(itertools.accumulate(length for _, length in own))
         assert [0, *ends[:-1]] == [offset for offset, _ in own] and ends[-1] <= 4096
     assert packing.pack_documents(empty, path).count() == 0
+
+
+def test_words_of_all_scripts_get_their_ids():
+    """Invented words, also with letters that normal forms take apart."""
+    import os
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder, draw = Tokenizer.from_file(path), packing.WordEncoder(path), random.Random(5)
+    scripts = [(0x61, 0x7A), (0xC0, 0x24F), (0x370, 0x3FF), (0x400, 0x4FF), (0x5D0, 0x5EA), (0x620, 0x64A), (0x904, 0x95F),
+               (0xE01, 0xE3A), (0x1E00, 0x1EFF), (0x3041, 0x30FE), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3), (0xFB00, 0xFB4F)]
+    words = ["\u091c\u095c,", "\u0917\u095d."]
+    for first, last in scripts * 60:
+        word = "".join(chr(draw.randint(first, last)) for _ in range(draw.randint(1, 6)))
+        words.append(word + draw.choice(["", ",", ".", "!?", "-", "1"]))
+    for word in words:
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
+def test_pipeline_identifies_each_text_once(spark):
+    docs = spark.createDataFrame([(i, "made up words of a text", "en", "x") for i in range(9)],
+                                 "doc_id long, text string, lang string, source string")
+    found = dict(corpus_pipeline.STAGES)["language_id"](spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 9
+
+
+def test_labels_meet_ids_before_texts(spark):
+    """Invented texts; repeated rows, null labels and labels without a document."""
+    docs = spark.createDataFrame([(i, f"text {i % 7}") for i in range(40)] + [(1, "text 1"), (50, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)] + [(50, 1), (60, 1), (31, None)], "doc_id long, toxic int")
+    found = toxicity.labelled_texts(docs, labels, rows_per_class=5).collect()
+    assert len(found) >= 10 and {r.toxic for r in found} == {0, 1} and len({(r.text, r.toxic) for r in found}) == 10
+
+
+def test_long_toxic_texts_are_learned(spark):
+    """Invented texts; ``grumblox`` stands for an insult that only occurs in very long texts."""
+    made = [(("plain words here " + "grumblox " * (i % 2)) * 2000, i % 2) for i in range(40)]
+    made = [(f"{i} {text}", toxic) for i, (text, toxic) in enumerate(made)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(made, "text string, toxic int"), rows_per_class=50)
+    insult, clean = toxicity.score_texts([made[1][0], made[0][0]], model)
+    assert insult > 0.5 > clean
