@@ -39,12 +39,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Drop documents in no language (no text or no letters); fill in missing ``lang`` labels."""
     model = language_id.fit_languages(docs)
     docs = _with_row_keys(docs)
-    found = language_id.language_column(spark, model)(text_or_empty())["lang_pred"]
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    named = docs.select(*[F.coalesce("lang", found).alias(c) if c == "lang" else F.col(c) for c in docs.columns],
-                        found.alias("_found_language"))
-    return named.filter(F.col("_found_language") != language_id.UNKNOWN).drop("_found_language")
+    found = docs.withColumn("_found", language_id.language_column(spark, model)(text_or_empty()))
+    return (found.filter(F.col("_found.lang_pred") != language_id.UNKNOWN)
+            .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
