@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import os
-import time
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.operators import encode, metrics, profile, sampling, treeshap
+from creditlens.operators import boosting, encode, metrics, profile, sampling, treeshap
 from creditlens.plans import curated, training
 from creditlens.plans.feature_jobs import feature_table
 from creditlens.plans.tables import load, stored_table
-from creditlens.session import new_output_dir, shared_dir, ship_library
+from creditlens.session import new_output_dir
 from creditlens.sources.model_store import check_signature, load_model, save_model
 from creditlens.sources.run_log import log_run, read_log
 
@@ -280,15 +279,9 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
     names = _names(chain)
     imp = chain.classifier.featureImportances.toArray()
     ranked = [names[i] for i in sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))]
+
     def refit(n: int) -> tuple:
-        chosen = ranked[:min(n, len(ranked))]
-        chain_n = training.fit_chain(chain.split.drop("split"), f"production_top{n}", training.production_estimator(),
-                                     dict(training.PRODUCTION_GBT), over_ratio=0.1, under_ratio=0.5,
-                                     weights="positive", feature_names=chosen, split=chain.split)
-        rep = chain_n.report().filter(F.col("split") == "test").first()
-        if chain_n.split is not chain.split:
-            chain_n.split.unpersist()
-        return (n, chosen, rep["f2"], rep["cost_score"], rep["recall"])
+        return (n, ranked[:n], *_holdout_scores(chain, ranked[:n]))
 
     rows = training.parallel_fits(refit, list(sizes))
     out = spark.createDataFrame(rows, "n_features int, features array<string>, test_f2 double, "
@@ -298,7 +291,38 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
     return spark.read.parquet(path)
 
 
-# ---- folds, out-of-fold scores, early stopping and search --------------------------
+def _holdout_scores(chain: training.FittedChain, names: list[str]) -> tuple[float, float, float]:
+    """F2, cost score and recall on the holdout after refitting the production chain on some features."""
+    refitted = training.fit_chain(chain.split.drop("split"), f"production_{len(names)}", training.production_estimator(),
+                                  dict(training.PRODUCTION_GBT), over_ratio=0.1, under_ratio=0.5, weights="positive",
+                                  feature_names=names, split=chain.split)
+    found = refitted.report().filter("split = 'test'").first()
+    return found["f2"], found["cost_score"], found["recall"]
+
+
+FEATURE_GROUPS = {
+    "application": curated.APPLICATION_FEATURES, "bureau": curated.BUREAU_FEATURES, "previous": curated.PREVIOUS_FEATURES,
+    "pos": curated.POS_FEATURES, "installments": curated.INSTALMENT_FEATURES, "card": curated.CARD_FEATURES}
+
+
+def feature_group_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each source table adds: holdout scores of the production chain without one group of features at a time.
+
+    Every run fits imputation, scaling, rebalancing and trees anew on the same training rows.
+    """
+    chain = training.production_chain(spark, folder)
+
+    def run(left_out: str) -> tuple:
+        names = [c for c in curated.FEATURES if c not in FEATURE_GROUPS.get(left_out, [])]
+        return (left_out, len(names), *_holdout_scores(chain, names))
+
+    rows = training.parallel_fits(run, ["none", *FEATURE_GROUPS])
+    return spark.createDataFrame([(*r, rows[0][2] - r[2]) for r in rows],
+                                 "left_out string, n_features int, test_f2 double, test_cost_score double, "
+                                 "test_recall double, f2_lost double")
+
+
+# ---- folds, out-of-fold scores and early stopping --------------------------
 
 def _fold_models(spark: SparkSession, folder: str) -> dict:
     """Five boosted-tree chains, each fitted without one stratified fold (fitted once per session)."""
@@ -378,32 +402,27 @@ def fold_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_stopping_boost(spark: SparkSession, folder: str, rate: float = 0.02, max_rounds: int = 2000,
-                         patience: int = 200, chunk: int = 400) -> DataFrame:
+                         patience: int = 200) -> DataFrame:
     """Boosting with validation-AUC early stopping and the learning curve of every round run.
 
-    MLlib fits a fixed number of rounds and, for a fixed seed, a longer fit
-    starts with the same trees; so fits grow by ``chunk`` rounds until the
-    curve stops, and the model of the best round is a shorter fit, which is
-    saved. Per-round margins come from each tree's leaf values.
+    The validation rows travel with the training rows, so each round's AUCs come from the pass that starts the next
+    round, and the saved model is the fit's own trees up to the best round.
     """
     ft = feature_table(spark, folder).filter(F.col(LABEL).isNotNull())
-    split = training.with_split(ft, seed=7)
-
-    def boosted(rounds: int) -> training.FittedChain:
-        return training.fit_chain(ft, "early_stop", training.production_estimator(
-            maxIter=rounds, stepSize=rate, subsamplingRate=1.0, featureSubsetStrategy="all"), {}, split=split)
-
-    rounds = min(chunk, max_rounds)
-    while True:
-        curve = _learning_curve(spark, boosted(rounds))
-        best, last = stopping_round([valid for _, _, valid in curve], patience)
-        if last is not None or rounds >= max_rounds:
-            break
-        rounds = min(max_rounds, rounds + chunk)
-    save_model(spark, boosted(max(1, best)).model, new_output_dir(spark, "early-stopped-model"),
-               ft.select(*curated.FEATURES).schema)
-    rows = [(r, tr, va, r == best) for r, tr, va in curve if last is None or r <= last]
-    return spark.createDataFrame(rows, "round int, train_auc double, valid_auc double, is_best boolean")
+    split = training.with_split(ft, seed=7).persist()
+    pre = encode.fit_impute_scale(split.filter("split = 'train'"), curated.FEATURES)
+    rows = training.vectorise(split, pre, [LABEL, "split"]).select(
+        "features", F.col(LABEL).alias("label"), (F.col("split") == "test").alias("held"))
+    settings = boosting.Settings(trees=max_rounds, rate=rate)
+    blocks = boosting.bin_rows(training.sized_partitions(rows, len(pre.features)))
+    forest, curve = boosting.boost_until(blocks, settings, lambda held: stopping_round(held, patience)[1] is not None)
+    best, _ = stopping_round([valid for _, valid in curve], patience)
+    save_model(spark, training.pipeline(pre, boosting.as_model(forest.part(0, max(1, best)), blocks, settings)),
+               new_output_dir(spark, "early-stopped-model"), ft.select(*curated.FEATURES).schema)
+    blocks.release()
+    split.unpersist()
+    return spark.createDataFrame([(r, tr, va, r == best) for r, (tr, va) in enumerate(curve, start=1)],
+                                 "round int, train_auc double, valid_auc double, is_best boolean")
 
 
 def stopping_round(scores: list[float | None], patience: int) -> tuple[int, int | None]:
@@ -419,137 +438,3 @@ def stopping_round(scores: list[float | None], patience: int) -> tuple[int, int
         elif r - best >= patience:
             return best, r
     return best, None
-
-
-def _learning_curve(spark: SparkSession, chain: training.FittedChain) -> list[tuple[int, float, float]]:
-    trees, weights = treeshap.trees_of(chain.classifier)
-    rows = chain.model.stages[1].transform(chain.model.stages[0].transform(chain.split))
-    arrays = rows.select("split", LABEL, vector_to_array("features").alias("_x"))
-    leaves = [(t, w) for t, w in zip(trees, weights)]
-
-    def run(batches):
-        import pandas as pd
-        for pdf in batches:
-            x = np.stack(pdf["_x"].to_numpy())
-            margin = np.zeros(len(pdf))
-            out = []
-            for r, (t, w) in enumerate(leaves, start=1):
-                node = np.zeros(len(pdf), dtype=np.int64)
-                for _ in range(64):
-                    internal = t.left[node] >= 0
-                    if not internal.any():
-                        break
-                    go_left = x[np.arange(len(pdf)), np.maximum(t.feature[node], 0)] <= t.threshold[node]
-                    node = np.where(internal, np.where(go_left, t.left[node], t.right[node]), node)
-                margin = margin + w * t.value[node]
-                out.append(pd.DataFrame({"split": pdf["split"], LABEL: pdf[LABEL], "round": r, "score": margin}))
-            yield pd.concat(out)
-    ship_library(spark)
-    curve = arrays.mapInPandas(run, f"split string, {LABEL} int, round int, score double")
-    curve = curve.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-2 * F.col("score"))))
-    auc = metrics.ranking_auc(curve, LABEL, "score", ["split", "round"]).collect()
-    by = {(r["split"], r["round"]): r["auc"] for r in auc}
-    return [(r, by.get(("train", r)), by.get(("test", r))) for r in range(1, len(trees) + 1)]
-
-
-GRID = [dict(maxIter=m, maxDepth=d, stepSize=s, subsamplingRate=0.8, over=o, under=u)
-        for m in (20, 40) for d in (2, 3) for s in (0.1,) for o, u in ((0.1, 0.5), (0.2, None))]
-
-
-def grid_results_path(spark: SparkSession, folder: str) -> str:
-    """Per-fold results of the search, one folder per candidate, kept across runs for resuming."""
-    import hashlib
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "grid-results", digest)
-
-
-def _finished_candidates(spark: SparkSession, path: str) -> set[int]:
-    """Candidates whose fold scores are already stored (each candidate is written whole)."""
-    try:
-        done = spark.read.parquet(path).select("candidate_id").distinct().collect()
-    except Exception:
-        return set()
-    return {r["candidate_id"] for r in done}
-
-
-def grid_search_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-validate a grid of boosting and rebalancing settings by F2 on the training split.
-
-    Each finished candidate's fold scores are appended to a results table
-    in the shared folder, so a stopped search resumes without refitting
-    them; the best candidate is then refitted on the whole training split.
-    """
-    return _grid(spark, folder)["summary"]
-
-
-def _grid(spark: SparkSession, folder: str) -> dict:
-    def build():
-        prod = training.production_chain(spark, folder)
-        train = prod.split.filter(F.col("split") == "train").drop("split")
-        folded = sampling.stratified_folds(train, LABEL, ID, 5, 42, even=True).persist()
-        results_path = grid_results_path(spark, folder)
-        def run_candidate(cid: int) -> None:
-            params = GRID[cid]
-            est_params = {k: v for k, v in params.items() if k not in ("over", "under")}
-            rows = []
-            for k in range(5):
-                split = folded.withColumn("split", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
-                chain = training.fit_chain(train, f"cand{cid}", training.production_estimator(**est_params), params,
-                                           over_ratio=params["over"], under_ratio=params["under"],
-                                           weights="positive", split=split)
-                t0 = time.time()
-                rep = chain.report().collect()
-                score_seconds = time.time() - t0
-                chain.split.unpersist()
-                f2 = {r["split"]: r["f2"] for r in rep}
-                rows.append((cid, k, f2.get("test"), f2.get("train"), chain.fit_seconds, score_seconds,
-                             {a: str(b) for a, b in params.items()}))
-            spark.createDataFrame(rows, "candidate_id int, fold int, test_f2 double, train_f2 double, "
-                                        "fit_seconds double, score_seconds double, params map<string,string>") \
-                .write.mode("overwrite").parquet(os.path.join(results_path, f"candidate={cid}"))
-
-        done = _finished_candidates(spark, results_path)
-        training.parallel_fits(run_candidate, [c for c in range(len(GRID)) if c not in done])
-        res = spark.read.parquet(results_path).drop("candidate")
-        summary = res.groupBy("candidate_id").agg(
-            F.first("params").alias("params"), F.avg("test_f2").alias("mean_test_f2"),
-            F.stddev_pop("test_f2").alias("std_test_f2"), F.avg("train_f2").alias("mean_train_f2"),
-            F.avg("fit_seconds").alias("mean_fit_seconds"), F.avg("score_seconds").alias("mean_score_seconds"))
-        w = Window.orderBy(F.col("mean_test_f2").desc())
-        summary = summary.withColumn("rank", F.rank().over(w).cast("int")).select(
-            "candidate_id", "params", "mean_test_f2", "std_test_f2", "mean_train_f2", "rank",
-            "mean_fit_seconds", "mean_score_seconds")
-        path = new_output_dir(spark, "grid-summary")
-        summary.write.parquet(path)
-        summary = spark.read.parquet(path)
-        best_id = summary.orderBy("rank", "candidate_id").first()["candidate_id"]
-        best = GRID[best_id]
-        refit = training.fit_chain(train, f"grid_best_{best_id}", training.production_estimator(
-            **{k: v for k, v in best.items() if k not in ("over", "under")}), best,
-            over_ratio=best["over"], under_ratio=best["under"], weights="positive",
-            split=train.withColumn("split", F.lit("train")))
-        return training.FittedChain("grid", prod.pre, None, prod.model, summary, {}, 0.0,
-                                    extra={"summary": summary, "best": refit})
-    return training._memo(spark, folder, "grid", build).extra
-
-
-def best_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """The grid winner by rank, by steadiness, by smallest overfit and by scoring time."""
-    s = _grid(spark, folder)["summary"]
-    gap = F.abs(F.col("mean_train_f2") - F.col("mean_test_f2"))
-    crits = {
-        "rank": [F.col("rank").asc(), F.col("candidate_id").asc()],
-        "std": [F.col("std_test_f2").asc(), F.col("mean_test_f2").desc(), F.col("candidate_id").asc()],
-        "gap": [gap.asc(), F.col("mean_test_f2").desc(), F.col("candidate_id").asc()],
-        "time": [F.col("mean_score_seconds").asc(), F.col("mean_test_f2").desc(), F.col("candidate_id").asc()],
-    }
-    picks = None
-    for name, order in crits.items():
-        p = s.withColumn("_r", F.row_number().over(Window.orderBy(*order))).filter(F.col("_r") == 1) \
-            .select(F.lit(name).alias("criterion"), "candidate_id", "mean_test_f2", "mean_score_seconds")
-        picks = p if picks is None else picks.unionByName(p)
-    best = s.filter(F.col("rank") == 1).orderBy("candidate_id").limit(1).select(
-        F.col("mean_test_f2").alias("_best"), F.col("mean_score_seconds").alias("_best_t"), F.lit(1).alias("_j"))
-    return picks.withColumn("_j", F.lit(1)).join(best, "_j").select(
-        "criterion", "candidate_id", "mean_test_f2", (F.col("_best") - F.col("mean_test_f2")).alias("score_lost"),
-        (F.col("_best_t") - F.col("mean_score_seconds")).alias("time_saved"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.session import new_output_dir
+from creditlens.session import folder_state, new_output_dir
 from creditlens.sources.ingest import read_table
 from creditlens.sources.sinks import write_table
 
@@ -34,7 +33,7 @@ def stored_table(spark: SparkSession, key: tuple, build, name: str) -> DataFrame
     table that several training jobs read) and lets later jobs in the same
     session reuse it instead of recomputing the rollups.
     """
-    full_key = (id(spark.sparkContext), os.path.abspath(key[0]) if key else None) + tuple(key[1:])
+    full_key = (spark.sparkContext.applicationId, folder_state(spark, key[0]) if key else None) + tuple(key[1:])
     with _lock:
         path = _stored.get(full_key)
     if path is None:

@@ -2,7 +2,7 @@
 
 The chain is: stratified holdout, median imputation and standardisation
 fitted on training rows, synthetic minority rows (SMOTE) up to a ratio, then
-majority undersampling, then an MLlib classifier. Rebalancing only ever
+majority undersampling, then a classifier. Rebalancing only ever
 touches training rows. The fitted imputer and scaler become an
 ``SQLTransformer`` stage, so the saved ``PipelineModel`` scores raw feature
 rows directly.
@@ -10,23 +10,23 @@ rows directly.
 
 from __future__ import annotations
 
-import os
 import threading
 import time
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.param.shared import HasWeightCol
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from creditlens.operators import encode, metrics, sampling
+from creditlens.operators import boosting, encode, metrics, sampling
 from creditlens.plans import curated
 from creditlens.plans.feature_jobs import feature_table
-from creditlens.session import new_output_dir
+from creditlens.session import folder_state, new_output_dir
 from creditlens.sources.model_store import save_model
 from creditlens.sources.run_log import log_run
 
@@ -34,8 +34,7 @@ ID, LABEL = curated.ID, curated.LABEL
 PREFIX = "z_"
 
 # Settings of the production boosted-tree model.
-PRODUCTION_GBT = dict(maxIter=400, maxDepth=3, stepSize=0.05, subsamplingRate=0.3,
-                      featureSubsetStrategy="0.2", seed=42)
+PRODUCTION_GBT = dict(trees=400, depth=3, rate=0.05, row_share=0.3, feature_share=0.2, min_gain=0.1, seed=42)
 POSITIVE_WEIGHT = 2.0
 
 
@@ -72,6 +71,17 @@ def rebalance(train_vec: DataFrame, over_ratio: float | None, under_ratio: float
     return out
 
 
+def training_rows(vectors: DataFrame, over_ratio: float | None, under_ratio: float | None, weights: str,
+                  seed: int = 42) -> DataFrame:
+    """Rebalanced rows with ``features``, ``label`` and, unless ``weights`` is ``none``, ``weight``."""
+    data = rebalance(vectors, over_ratio, under_ratio, seed)
+    if weights == "balanced":
+        data = sampling.with_weights(data, LABEL, "weight")
+    elif weights == "positive":
+        data = data.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)))
+    return data.withColumn("label", F.col(LABEL).cast("double"))
+
+
 def sized_partitions(data: DataFrame, n_features: int, target_bytes: int = 64 << 20) -> DataFrame:
     """Repartition training rows so that each partition holds about ``target_bytes`` of features.
 
@@ -125,29 +135,28 @@ def fit_chain(features: DataFrame, name: str, estimator_factory, params: dict,
     train = split.filter(F.col("split") == "train")
     pre = encode.fit_impute_scale(train, names)
     vec = vectorise(train, pre, [ID, LABEL])
-    data = rebalance(vec, over_ratio, under_ratio, seed)
-    if weights == "balanced":
-        data = sampling.with_weights(data, LABEL, "weight")
-    elif weights == "positive":
-        data = data.withColumn("weight", F.when(F.col(LABEL) == 1, F.lit(POSITIVE_WEIGHT)).otherwise(F.lit(1.0)))
-    drawn = data.withColumn("label", F.col(LABEL).cast("double")).persist()  # rebalanced once, then counted
+    drawn = training_rows(vec, over_ratio, under_ratio, weights, seed).persist()  # rebalanced once, then counted
     data = sized_partitions(drawn, len(pre.features)).persist()
     est = estimator_factory()
-    if weights != "none":
+    if weights != "none" and isinstance(est, HasWeightCol):
         est = est.setWeightCol("weight")
     t0 = time.time()
     fitted = est.fit(data)
     fit_seconds = time.time() - t0
     data.unpersist()
     drawn.unpersist()
+    return FittedChain(name, pre, fitted, pipeline(pre, fitted), split, params, fit_seconds)
+
+
+def pipeline(pre: encode.ImputeScale, classifier) -> PipelineModel:
+    """A model of raw feature rows."""
     assembler = VectorAssembler(inputCols=[PREFIX + c for c in pre.features], outputCol="features")
-    model = PipelineModel(stages=[pre.sql_stage(PREFIX), assembler, fitted])
-    return FittedChain(name, pre, fitted, model, split, params, fit_seconds)
+    return PipelineModel(stages=[pre.sql_stage(PREFIX), assembler, classifier])
 
 
 def production_estimator(**overrides):
-    params = {**PRODUCTION_GBT, **overrides}
-    return lambda: GBTClassifier(featuresCol="features", labelCol="label", **params)
+    settings = boosting.Settings(**{**PRODUCTION_GBT, **overrides})
+    return lambda: boosting.BoostedTrees(settings)
 
 
 def logistic_estimator(n_rows: int, c: float = 1.5, max_iter: int = 300):
@@ -182,7 +191,7 @@ _lock = threading.Lock()
 
 
 def _memo(spark: SparkSession, folder: str, name: str, build) -> FittedChain:
-    key = (id(spark.sparkContext), os.path.abspath(folder), name)
+    key = (spark.sparkContext.applicationId, folder_state(spark, folder), name)
     with _lock:
         hit = _chains.get(key)
     if hit is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,6 +68,24 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """Folder that later sessions find again, for results that must outlive this one.
+
+    Spark adds a new name to ``spark.checkpoint.dir`` in each session, so this is the folder as it was
+    configured; without the setting it lasts as long as the session's own folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return os.path.join(configured, "creditlens") if configured else shared_dir(spark)
+
+
+def folder_state(spark: SparkSession, folder: str) -> str:
+    """Digest of the names, sizes and times of a folder's tables; new data in the same place changes it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path))
+    return hashlib.sha256(repr((folder.rstrip("/"), found)).encode()).hexdigest()[:16]
+
+
 _shipped: set[int] = set()
 
 
