@@ -11,12 +11,10 @@ rows are ranked only inside their bucket.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from creditlens.session import ship_library
+from creditlens.operators.neighbours import nearest_neighbours
 
 
 def seeded_hash(seed: int, key: str | Column) -> Column:
@@ -97,59 +95,6 @@ def with_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataF
     return df.join(F.broadcast(balanced_weights(df, label).select(label, F.col("weight").alias(weight_col))), label)
 
 
-_KNN_SCHEMA = T.StructType([T.StructField("base", T.LongType()), T.StructField("neighbour", T.LongType()),
-                            T.StructField("dist", T.DoubleType())])
-
-
-def _block_knn(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        base = pdf[pdf["_role"] == 0]
-        cand = pdf[pdf["_role"] == 1]
-        if base.empty or cand.empty:
-            return pd.DataFrame({"base": [], "neighbour": [], "dist": []})
-        xb = np.stack(base["_v"].to_numpy())
-        xc = np.stack(cand["_v"].to_numpy())
-        ib = base["_id"].to_numpy()
-        ic = cand["_id"].to_numpy()
-        d2 = (xb * xb).sum(1)[:, None] + (xc * xc).sum(1)[None, :] - 2 * xb @ xc.T
-        d2[ib[:, None] == ic[None, :]] = np.inf
-        kk = min(k, xc.shape[0])
-        idx = np.argpartition(d2, kk - 1, axis=1)[:, :kk] if kk < xc.shape[0] else \
-            np.tile(np.arange(xc.shape[0]), (xb.shape[0], 1))
-        rows = np.repeat(np.arange(xb.shape[0]), idx.shape[1])
-        cols = idx.reshape(-1)
-        dist = d2[rows, cols]
-        ok = np.isfinite(dist)
-        return pd.DataFrame({"base": ib[rows[ok]], "neighbour": ic[cols[ok]],
-                             "dist": np.sqrt(np.maximum(dist[ok], 0.0))})
-    return run
-
-
-def nearest_neighbours(points: DataFrame, id_col: str, vec_col: str, k: int = 5,
-                       block_rows: int = 2000) -> DataFrame:
-    """Exact ``k`` nearest neighbours (Euclidean) of every point among the others.
-
-    A blocked nested loop: points are hashed into ``B`` blocks, every
-    (block, block) pair is one group holding both blocks' points, and each
-    group emits only its ``k`` best candidates per point; the ``B * k``
-    candidates of a point are then cut to ``k``. Work is quadratic, as exact
-    search in many dimensions is, but spread over ``B^2`` tasks and no
-    group holds more than two blocks.
-    """
-    n = points.count()
-    blocks = max(1, int(np.ceil(n / block_rows)))
-    tagged = points.select(F.col(id_col).cast("long").alias("_id"), F.col(vec_col).alias("_v"),
-                           F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).alias("_blk"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    as_base = tagged.select(F.lit(0).alias("_role"), "_id", "_v", F.col("_blk").alias("_i"), other.alias("_j"))
-    as_cand = tagged.select(F.lit(1).alias("_role"), "_id", "_v", other.alias("_i"), F.col("_blk").alias("_j"))
-    ship_library(points.sparkSession)
-    cands = as_base.unionByName(as_cand).groupBy("_i", "_j").applyInPandas(_block_knn(k), _KNN_SCHEMA)
-    w = Window.partitionBy("base").orderBy("dist", "neighbour")
-    return cands.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k) \
-        .select("base", "neighbour", "dist", F.col("_r").cast("int").alias("neighbour_rank"))
-
-
 def smote(minority: DataFrame, id_col: str, vec_col: str, n_new: int, k: int = 5, seed: int = 42) -> DataFrame:
     """``n_new`` synthetic rows ``base + gap * (neighbour - base)`` between minority rows.
 
@@ -163,7 +108,8 @@ def smote(minority: DataFrame, id_col: str, vec_col: str, n_new: int, k: int = 5
     m = minority.count()
     ranked = class_ranks(minority.select(F.col(id_col).cast("long").alias("_id"), F.col(vec_col).alias("_v"),
                                          F.lit(1).alias("_c")), "_c", "_id", seed, rank_name="_pos").drop("_c")
-    knn = nearest_neighbours(minority, id_col, vec_col, k)
+    bases = ranked.filter(F.col("_pos") <= n_new).select(F.col("_id").alias(id_col))
+    knn = nearest_neighbours(minority, id_col, vec_col, k, bases)
     n_nb = knn.groupBy("base").agg(F.count(F.lit(1)).alias("_nk"))
     spark = minority.sparkSession
     synth = spark.range(n_new).select(F.col("id").alias("_s"), ((F.col("id") % m) + 1).alias("_pos"))
