@@ -281,7 +281,7 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
     ranked = [names[i] for i in sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))]
 
     def refit(n: int) -> tuple:
-        return (n, ranked[:n], *_holdout_scores(chain, ranked[:n]))
+        return (n, ranked[:n], *_refit_scores(chain, ranked[:n]))
 
     rows = training.parallel_fits(refit, list(sizes))
     out = spark.createDataFrame(rows, "n_features int, features array<string>, test_f2 double, "
@@ -291,7 +291,7 @@ def refit_selected_features(spark: SparkSession, folder: str, sizes: tuple[int,
     return spark.read.parquet(path)
 
 
-def _holdout_scores(chain: training.FittedChain, names: list[str]) -> tuple[float, float, float]:
+def _refit_scores(chain: training.FittedChain, names: list[str]) -> tuple[float, float, float]:
     """F2, cost score and recall on the holdout after refitting the production chain on some features."""
     refitted = training.fit_chain(chain.split.drop("split"), f"production_{len(names)}", training.production_estimator(),
                                   dict(training.PRODUCTION_GBT), over_ratio=0.1, under_ratio=0.5, weights="positive",
@@ -314,7 +314,7 @@ def feature_group_ablation(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(left_out: str) -> tuple:
         names = [c for c in curated.FEATURES if c not in FEATURE_GROUPS.get(left_out, [])]
-        return (left_out, len(names), *_holdout_scores(chain, names))
+        return (left_out, len(names), *_refit_scores(chain, names))
 
     rows = training.parallel_fits(run, ["none", *FEATURE_GROUPS])
     return spark.createDataFrame([(*r, rows[0][2] - r[2]) for r in rows],

@@ -21,7 +21,6 @@ from pyspark.ml.param.shared import HasWeightCol
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditlens.operators import boosting, encode, metrics, sampling
 from creditlens.plans import curated

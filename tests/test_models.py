@@ -115,3 +115,20 @@ def test_saved_node_table_matches_the_fitted_trees(spark, chain):
     for a, b in zip(live[:20], saved[:20]):
         assert sorted(a.value.tolist()) == pytest.approx(sorted(b.value.tolist()))
         assert sorted(a.cover.tolist()) == pytest.approx(sorted(b.cover.tolist()))
+
+
+def test_ablation_leaves_out_one_group_at_a_time(spark, folder):
+    found = {r["left_out"]: r for r in model_jobs.feature_group_ablation(spark, folder).collect()}
+    assert found.keys() == {"none", *model_jobs.FEATURE_GROUPS}
+    assert found["none"]["n_features"] == len(curated.FEATURES) and found["none"]["f2_lost"] == 0
+    for name, group in model_jobs.FEATURE_GROUPS.items():
+        assert found[name]["n_features"] == len(curated.FEATURES) - len(group)
+        assert found[name]["f2_lost"] == pytest.approx(found["none"]["test_f2"] - found[name]["test_f2"])
+
+
+def test_early_stopping_keeps_its_laws(spark, folder):
+    curve = model_jobs.early_stopping_boost(spark, folder, max_rounds=120, patience=20).orderBy("round").collect()
+    assert [r["round"] for r in curve] == list(range(1, len(curve) + 1)) and len(curve) <= 120
+    best = [r for r in curve if r["is_best"]]
+    assert len(best) == 1 and best[0]["valid_auc"] == max(r["valid_auc"] for r in curve)
+    assert len(curve) == min(120, best[0]["round"] + 20)
