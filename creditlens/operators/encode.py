@@ -223,6 +223,11 @@ def to_long(df: DataFrame, key: str, columns: Sequence[str], value: str = "value
     return df.selectExpr(quote(key), f"stack({len(columns)}, {parts}) as ({name}, {value})")
 
 
+def present_features(wide: DataFrame, key: str) -> DataFrame:
+    """One ``(key, feature, value)`` row per key and column that has a value."""
+    return to_long(wide, key, [c for c in wide.columns if c != key]).filter("value is not null")
+
+
 def monomials(names: Sequence[str], degree: int = 3) -> list[tuple[str, tuple[int, ...]]]:
     """All monomials of total degree 0..degree: ``(term name, factor indices)``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.arithmetic import (age_band, array_kurtosis, array_mean, array_median,
@@ -25,7 +25,11 @@ def _applications(spark, folder) -> DataFrame:
 
 def peer_income_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Income, credit, annuity and external-score statistics of each applicant's peer group."""
-    apps = _applications(spark, folder)
+    return peer_income(_applications(spark, folder))
+
+
+def peer_income(apps: DataFrame) -> DataFrame:
+    """Statistics of the applications with the same organisation, education, occupation, age band and gender."""
     ext = present_values(["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"])
     rows = apps.select(
         ID, "ORGANIZATION_TYPE", "NAME_EDUCATION_TYPE", "OCCUPATION_TYPE", "CODE_GENDER",
@@ -56,15 +60,19 @@ def income_by_organization(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_flag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Row-wise document count and kurtosis, and statistics of the three external scores."""
-    app = load(spark, folder, "application_train")
+    return load(spark, folder, "application_train").select(ID, *application_row_stats())
+
+
+def application_row_stats() -> list[Column]:
+    """Statistics across an application's document flags and external scores."""
     docs = [f"FLAG_DOCUMENT_{i}" for i in range(2, 22)]
     ext = present_values(["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"])
-    return app.select(
-        ID, row_sum(docs).cast("long").alias("DOCUMENT_COUNT"),
+    return [
+        row_sum(docs).cast("long").alias("DOCUMENT_COUNT"),
         array_kurtosis(present_values(docs)).alias("NEW_DOC_KURT"),
         F.array_min(ext).alias("EXT_SOURCES_MIN"), F.array_max(ext).alias("EXT_SOURCES_MAX"),
         array_mean(ext).alias("EXT_SOURCES_MEAN"), array_median(ext).alias("EXT_SOURCES_NANMEDIAN"),
-        array_var_pop(ext).alias("EXT_SOURCES_VAR"))
+        array_var_pop(ext).alias("EXT_SOURCES_VAR")]
 
 
 def status_shares_per_credit(balance: DataFrame) -> DataFrame:
@@ -167,7 +175,11 @@ def latest_bureau_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_three_loans_pos(spark: SparkSession, folder: str) -> DataFrame:
     """Mean late months over each applicant's three most recent point-of-sale or cash loans."""
-    pos = load(spark, folder, "pos_cash_balance")
+    return late_months_of_latest_loans(load(spark, folder, "pos_cash_balance"))
+
+
+def late_months_of_latest_loans(pos: DataFrame) -> DataFrame:
+    """Mean late months over the three loans of each applicant with the latest month."""
     loans = pos.groupBy(ID, "SK_ID_PREV").agg(F.count_if(F.col("SK_DPD") > 0).alias("late_months"),
                                               F.max("MONTHS_BALANCE").alias("last_month"))
     top = history.latest_rows(loans, ID, [F.col("last_month").desc(), F.col("SK_ID_PREV").desc()], 3)
@@ -183,7 +195,12 @@ def _lateness(inst: DataFrame) -> DataFrame:
 
 def instalment_dpd_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Trend of days past due and overpayment over the latest 12, 24, 60 and 120 instalment rows."""
-    inst = _lateness(load(spark, folder, "installments_payments"))
+    return instalment_trends(load(spark, folder, "installments_payments"))
+
+
+def instalment_trends(payments: DataFrame) -> DataFrame:
+    """Slopes of lateness and overpayment over each applicant's latest instalment rows."""
+    inst = _lateness(payments)
     order = [F.col(c).desc_nulls_last() for c in
              ["DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", "SK_ID_PREV", "NUM_INSTALMENT_NUMBER",
               "AMT_PAYMENT", "AMT_INSTALMENT"]]
@@ -194,13 +211,18 @@ def instalment_dpd_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_loan_instalment_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lateness and overpayment on each applicant's most recently due loan."""
+    return last_loan_stats(load(spark, folder, "installments_payments"))
+
+
+def last_loan_stats(payments: DataFrame) -> DataFrame:
     """Thirteen statistics over all instalment rows of each applicant's most recently due loan.
 
     The last loan comes from one aggregation (``max_by``) and the statistics
     from a per-loan aggregation, both combined on the map side; the per-loan
     rows of the last loans are then kept with a semi-join of two small tables.
     """
-    inst = _lateness(load(spark, folder, "installments_payments"))
+    inst = _lateness(payments)
     inst = inst.withColumn("LATE_PAYMENT", flag(F.col("DPD") > 0)) \
         .withColumn("PAID_OVER", flag(F.col("PAID_OVER_AMOUNT") > 0))
     last = inst.groupBy(ID).agg(F.max_by("SK_ID_PREV", F.struct("DAYS_INSTALMENT", "SK_ID_PREV")).alias("SK_ID_PREV"))
