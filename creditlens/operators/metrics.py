@@ -6,10 +6,13 @@ row-level reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.operators.profile import unpivot_as_text
 from creditlens.operators.quantiles import exact_quantiles
 
 
@@ -160,3 +163,25 @@ class WeightedFScore(Evaluator):
 
     def isLargerBetter(self) -> bool:
         return True
+
+
+def group_decisions(scored: DataFrame, attributes: Sequence[str], label: str, pred: str) -> DataFrame:
+    """How often each value of each attribute is refused (``pred`` 1), rightly and wrongly.
+
+    ``acceptance_ratio`` compares the group's accepted share with that of all other rows. Missing
+    values are a group of their own; a share of no rows is null.
+    """
+    refused, bad = F.col(pred) == 1, F.col(label) == 1
+    groups = unpivot_as_text(scored, attributes, keep=[label, pred]).groupBy(
+        F.col("column_name").alias("attribute"), F.col("value").alias("group_value")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(refused).alias("refused"), F.count_if(bad).alias("bad"),
+        F.count_if(refused & ~bad).alias("refused_good"), F.count_if(~refused & bad).alias("accepted_bad"))
+    everyone = Window.partitionBy("attribute")
+    n, accepted = F.col("n_rows"), F.col("n_rows") - F.col("refused")
+    others = F.try_divide(F.sum(accepted).over(everyone) - accepted, F.sum(n).over(everyone) - n)
+    return groups.select(
+        "attribute", "group_value", "n_rows", (F.col("bad") / n).alias("default_rate"),
+        (F.col("refused") / n).alias("refused_share"),
+        F.try_divide("refused_good", n - F.col("bad")).alias("false_refusal_rate"),
+        F.try_divide("accepted_bad", "bad").alias("missed_default_rate"),
+        F.try_divide(accepted / n, others).alias("acceptance_ratio"))

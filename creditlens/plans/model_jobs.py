@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlens.functions.arithmetic import age_band
 from creditlens.operators import boosting, encode, metrics, profile, sampling, treeshap
 from creditlens.plans import curated, training
 from creditlens.plans.feature_jobs import feature_table
@@ -94,6 +95,19 @@ def decision_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.threshold_sweep(_holdout_scores(training.production_chain(spark, folder)), LABEL, "p1")
 
 
+#: What applicants must not be treated differently for without a reason.
+AUDITED = ["CODE_GENDER", "NAME_FAMILY_STATUS", "CNT_CHILDREN", "ORGANIZATION_TYPE", "NAME_TYPE_SUITE",
+           "NAME_HOUSING_TYPE", "AGE_RANGE"]
+
+
+def decision_fairness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Refusals and wrong refusals of the production model on the holdout, for each group of applicants."""
+    people = load(spark, folder, "application_train").withColumns({
+        "AGE_RANGE": age_band("DAYS_BIRTH"), "CNT_CHILDREN": F.col("CNT_CHILDREN").cast("long")})
+    scored = _holdout_scores(training.production_chain(spark, folder)).join(people.select(ID, *AUDITED), ID, "left")
+    return metrics.group_decisions(scored, AUDITED, LABEL, "pred")
+
+
 def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout predictions tagged TP/FP/TN/FN with a summary of their probabilities."""
     return metrics.error_tags(_holdout_scores(training.production_chain(spark, folder)), LABEL, "p1")

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.operators import metrics
 from creditlens.plans import curated, model_jobs, training
 from tests.conftest import data_root
 
@@ -132,3 +133,23 @@ def test_early_stopping_keeps_its_laws(spark, folder):
     best = [r for r in curve if r["is_best"]]
     assert len(best) == 1 and best[0]["valid_auc"] == max(r["valid_auc"] for r in curve)
     assert len(curve) == min(120, best[0]["round"] + 20)
+
+
+def test_group_decisions_by_hand(spark):
+    rows = spark.createDataFrame([("a", 0, 1), ("a", 0, 0), ("a", 1, 0), (None, 1, 1), (None, 0, 0)],
+                                 "group string, y int, pred int")
+    got = {r.group_value: r.asDict() for r in metrics.group_decisions(rows, ["group"], "y", "pred").collect()}
+    assert got["a"] == {"attribute": "group", "group_value": "a", "n_rows": 3, "default_rate": 1 / 3,
+                        "refused_share": 1 / 3, "false_refusal_rate": 0.5, "missed_default_rate": 1.0,
+                        "acceptance_ratio": pytest.approx(4 / 3)}
+    assert (got[None]["n_rows"], got[None]["missed_default_rate"], got[None]["acceptance_ratio"]) == (2, 0.0, 0.75)
+
+
+def test_fairness_audit_covers_the_holdout(spark, folder, chain):
+    groups = model_jobs.decision_fairness_audit(spark, folder).toPandas()
+    holdout = chain.score(chain.split.filter("split = 'test'")).toPandas()
+    groups["refused"] = groups["n_rows"] * groups["refused_share"]
+    totals = groups.groupby("attribute")[["n_rows", "refused"]].sum()
+    assert set(totals.index) == set(model_jobs.AUDITED)
+    assert (totals["n_rows"] == len(holdout)).all()
+    assert totals["refused"].tolist() == pytest.approx([holdout["pred"].sum()] * len(totals))
