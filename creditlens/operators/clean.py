@@ -63,7 +63,7 @@ def missing_percentages(df: DataFrame) -> DataFrame:
         "column_name",
         F.col("missing_count").cast("long").alias("missing_count"),
         F.col("__rows").cast("long").alias("row_count"),
-        F.bround(F.col("missing_count") * 100.0 / F.col("__rows"), 1).alias("missing_pct"),
+        F.bround(F.try_divide(F.col("missing_count") * 100.0, F.col("__rows")), 1).alias("missing_pct"),
     )
 
 

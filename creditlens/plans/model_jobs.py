@@ -13,9 +13,9 @@ from creditlens.functions.arithmetic import age_band
 from creditlens.operators import boosting, encode, metrics, profile, sampling, treeshap
 from creditlens.plans import curated, training
 from creditlens.plans.feature_jobs import feature_table
-from creditlens.plans.tables import load, stored_table
+from creditlens.plans.tables import load
 from creditlens.session import new_output_dir
-from creditlens.sources.model_store import check_signature, load_model, save_model
+from creditlens.sources.model_store import check_signature, load_model, load_profile, save_model
 from creditlens.sources.run_log import log_run, read_log
 
 ID, LABEL = curated.ID, curated.LABEL
@@ -140,22 +140,21 @@ def shap_contributions(spark: SparkSession, folder: str) -> DataFrame:
     return treeshap.contributions(rows, ID, "features", trees, weights, _names(chain), scale=2.0)
 
 
-def score_and_explain(spark: SparkSession, folder: str, batch: DataFrame, model_path: str | None = None
-                      ) -> DataFrame:
+def score_and_explain(spark: SparkSession, batch: DataFrame, model_path: str) -> DataFrame:
     """Decision, confidence, three strengths, three weaknesses and the out-of-range flag per applicant.
 
     The batch is checked against the saved model's signature, scored with
     the saved pipeline (its preprocessing is applied, never refitted),
-    explained with tree Shapley values, and placed in the stored quartile
-    profile.
+    explained with tree Shapley values, and placed in the quartile profile
+    stored with the model. Nothing is fitted here, so a session that only
+    has the model's folder can score.
     """
-    chain = training.production_chain(spark, folder)
-    model, sig = load_model(spark, model_path or chain.path)
+    model, sig = load_model(spark, model_path)
     check_signature(batch, sig)
     scored = training.probability_of_default(model.transform(batch))
     decisions = scored.select(ID, F.col("p1").alias("probability"),
                               metrics.predicted_class("p1").alias("prediction"), "features")
-    trees, weights = treeshap.trees_from_saved(spark, os.path.join(model_path or chain.path, "model"))
+    trees, weights = treeshap.trees_from_saved(spark, os.path.join(model_path, "model"))
     names = [c[len(training.PREFIX):] for c in model.stages[1].getInputCols()]
     contrib = treeshap.contributions(decisions, ID, "features", trees, weights, names, scale=2.0) \
         .filter(F.col("feature") != "BIAS")
@@ -166,11 +165,8 @@ def score_and_explain(spark: SparkSession, folder: str, batch: DataFrame, model_
     strengths = F.slice(F.transform(F.filter("_top", lambda s: s["contribution"] < 0), lambda s: s["feature"]), 1, 3)
     weaknesses = F.slice(F.transform(F.filter("_top", lambda s: s["contribution"] >= 0), lambda s: s["feature"]), 1, 3)
     reasons = reasons.select(ID, strengths.alias("strengths"), weaknesses.alias("weaknesses"))
-    prof = stored_table(  # scaled as the model's own inputs are
-        spark, (folder, "model_profile", chain.path), lambda: encode.profile_intervals(encode.quantile_edges(
-            chain.pre.transform(feature_table(spark, folder)), chain.pre.features)), "model-profile")
-    values = encode.to_long(chain.pre.transform(batch, keep=[ID]), ID, chain.pre.features)
-    flags = encode.assign_bucket(values, prof, ID).groupBy(ID).agg(
+    scaled = model.stages[0].transform(batch).select(ID, *[F.col(training.PREFIX + c).alias(c) for c in names])
+    flags = encode.assign_bucket(encode.to_long(scaled, ID, names), load_profile(spark, model_path), ID).groupBy(ID).agg(
         F.max(F.col("exceeded").cast("int")).alias("exceeds_known_data"))
     return decisions.join(reasons, ID, "left").join(flags, ID, "left").select(
         ID, "probability", F.col("prediction").cast("int"),
@@ -182,7 +178,7 @@ def score_and_explain(spark: SparkSession, folder: str, batch: DataFrame, model_
 
 def portfolio_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score and explain every test application; the decisions table is written and read back."""
-    out = score_and_explain(spark, folder, _test_features(spark, folder))
+    out = score_and_explain(spark, _test_features(spark, folder), training.production_chain(spark, folder).path)
     path = new_output_dir(spark, "decisions")
     out.write.parquet(path)
     return spark.read.parquet(path)

@@ -5,6 +5,7 @@ Each function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -254,6 +255,9 @@ def quantile_profile(spark: SparkSession, folder: str, names: list[str] | None =
 def quantile_profile_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the quartile profile of all 48 features and store one profile per feature."""
     prof = quantile_profile(spark, folder)
+    skipped = profile_skipped_features(spark, folder)
+    if skipped:
+        logging.getLogger(__name__).warning("No profile, because quartiles are equal: %s", ", ".join(skipped))
     path = new_output_dir(spark, "profiles")
     prof.write.partitionBy("feature").parquet(path)
     return spark.read.parquet(path).select("feature", "bucket", "left_value", "right_value")

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from creditlens.operators import boosting, encode, metrics, sampling
 from creditlens.plans import curated
 from creditlens.plans.feature_jobs import feature_table
-from creditlens.session import folder_state, new_output_dir
-from creditlens.sources.model_store import save_model
+from creditlens.session import folder_state
+from creditlens.sources.model_store import new_model_path, save_model
 from creditlens.sources.run_log import log_run
 
 ID, LABEL = curated.ID, curated.LABEL
@@ -210,8 +210,9 @@ def production_chain(spark: SparkSession, folder: str) -> FittedChain:
         ft = feature_table(spark, folder)
         chain = fit_chain(ft, "production_gbt", production_estimator(), dict(PRODUCTION_GBT),
                           over_ratio=0.1, under_ratio=0.5, weights="positive")
-        chain.path = save_model(spark, chain.model, new_output_dir(spark, "production-model"), ft.select(
-            *curated.FEATURES).schema)
+        known = encode.profile_intervals(encode.quantile_edges(chain.pre.transform(ft), chain.pre.features))
+        chain.path = save_model(spark, chain.model, new_model_path(spark, "production_gbt"),
+                                ft.select(*curated.FEATURES).schema, known)
         chain.run_id = log_run(spark, "production_gbt", {**PRODUCTION_GBT, "over_sampling": 0.1,
                                                          "under_sampling": 0.5, "positive_weight": POSITIVE_WEIGHT},
                                chain.report())

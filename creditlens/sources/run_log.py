@@ -8,13 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.session import shared_dir
+from creditlens.session import durable_dir
 
 LOG_SCHEMA = "run_id string, run_name string, kind string, split string, key string, value string"
 
 
 def log_path(spark: SparkSession) -> str:
-    return os.path.join(shared_dir(spark), "run_log")
+    return os.path.join(durable_dir(spark), "run_log")
 
 
 def expand_params(params: dict[str, object]) -> dict[str, str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import metrics
 from creditlens.plans import curated, model_jobs, training
+from creditlens.sources.model_store import latest_model, load_profile
 from tests.conftest import data_root
 
 
@@ -84,11 +85,31 @@ def test_portfolio_decisions(spark, folder):
         assert r["exceeds_known_data"] in (0, 1)
 
 
-def test_scoring_rejects_a_batch_missing_inputs(spark, folder):
+def test_scoring_needs_only_the_saved_model(spark, folder, chain, monkeypatch):
+    reasons = {}
+    for c in model_jobs.shap_contributions(spark, folder).filter("feature <> 'BIAS'").collect():
+        reasons.setdefault(c.SK_ID_CURR, []).append(c)
+    monkeypatch.setattr(training, "production_chain", None)
+    path = latest_model(spark, "production_gbt")
+    assert path == chain.path
+    batch = model_jobs._test_features(spark, folder)
+    scored = {r[0]: r for r in model_jobs.score_and_explain(spark, batch, path).collect()}
+    scaled = chain.pre.transform(batch, keep=["SK_ID_CURR"]).toPandas().set_index("SK_ID_CURR")
+    known = load_profile(spark, path).toPandas().groupby("feature").agg({"left_value": "min", "right_value": "max"})
+    inside = scaled[known.index]
+    beyond = ((inside < known["left_value"]) | (inside > known["right_value"])).any(axis=1)
+    assert {k: r["exceeds_known_data"] for k, r in scored.items()} == beyond.astype(int).to_dict()
+    for key, r in scored.items():
+        top = sorted(reasons[key], key=lambda c: (-abs(c.contribution), c.feature))[:10]
+        assert r["strengths"] == [c.feature for c in top if c.contribution < 0][:3]
+        assert r["weaknesses"] == [c.feature for c in top if c.contribution >= 0][:3]
+
+
+def test_scoring_rejects_a_batch_missing_inputs(spark, folder, chain):
     from creditlens.sources.ingest import SchemaMismatch
     batch = model_jobs._test_features(spark, folder).drop("HOUR_APPR_PROCESS_START", "POS_COUNT")
     with pytest.raises(SchemaMismatch) as err:
-        model_jobs.score_and_explain(spark, folder, batch)
+        model_jobs.score_and_explain(spark, batch, chain.path)
     assert sorted(err.value.missing) == ["HOUR_APPR_PROCESS_START", "POS_COUNT"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from creditlens.operators import profile, sampling
+from creditlens.operators import clean, profile, sampling
 from creditlens.plans import study
 
 
@@ -24,6 +24,11 @@ def test_rollup_functions_follow_the_meaning_of_a_column(spark):
         "SK_DPD": ["max", "mean", "sum"], "PRICE_DIFF": ["min", "max", "mean"]}
 
 
+def test_an_empty_table_has_no_sparse_columns(spark):
+    empty = spark.createDataFrame([], "a int, b string")
+    assert clean.drop_sparse_columns(empty)[1] == []
+
+
 def test_histogram_bins_hold_their_values(spark):
     values = [i / 10 for i in range(31)]
     table = spark.createDataFrame([(v,) for v in values], "x double")
