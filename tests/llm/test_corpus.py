@@ -75,6 +75,27 @@ def test_directory_splits_until_buckets_fit():
     assert (np.diff(np.flatnonzero(directory == directory[-1])) == 1).all()
 
 
+def test_full_slots_get_directories_of_their_own(spark):
+    loads = np.array([100, 100, 1, 100, 100, 5000, 100, 100])
+    directory = exact_dedup.grow_directory(loads, 60)
+    first, bits = exact_dedup.own_directories(directory, loads, 60)
+    assert (loads / 2.0 ** bits[np.arange(8)] <= 60).all() and bits.max() == 7
+    taken = [n for f, b in zip(first, bits) for n in range(f, f + (1 << b))]
+    assert sorted(taken) == list(range(len(taken)))
+    keys = spark.range(2000).select(F.xxhash64("id").alias("key"))
+    for r in keys.withColumn("bucket", exact_dedup._bucket(first, bits)).collect():
+        binary = f"{r.key % 2**64:064b}"
+        slot = int(binary[:3], 2)
+        assert r.bucket == first[slot] + int("0" + binary[3:3 + bits[slot]], 2)
+
+
+def test_a_deep_directory_finds_the_same_copies(docs, monkeypatch):
+    shallow = exact_dedup.mark_duplicates(docs).collect()
+    monkeypatch.setattr(exact_dedup, "DIRECTORY_BITS", 2)
+    monkeypatch.setattr(exact_dedup, "MOST_TASKS", 5)
+    assert sorted(exact_dedup.mark_duplicates(docs, bucket_bytes=300).collect()) == sorted(shallow)
+
+
 def test_shards_are_even_and_keep_copies_together(docs, rows, empty):
     found = sharding.assign_shards(docs, 4).collect()
     by_text: dict = {}
