@@ -130,10 +130,10 @@ def _double(v: float) -> str:
 
 @dataclass
 class ImputeScale:
-    """Fitted median imputation followed by standardisation (population std)."""
+    """Fitted imputation (``fills`` replace missing values) followed by standardisation (population std)."""
 
     features: list[str]
-    medians: dict[str, float]
+    fills: dict[str, float]
     means: dict[str, float]
     stds: dict[str, float]
     skipped: list[str] = field(default_factory=list)
@@ -141,7 +141,7 @@ class ImputeScale:
     def columns(self, prefix: str = "") -> list:
         out = []
         for c in self.features:
-            filled = F.coalesce(F.col(quote(c)).cast("double"), F.lit(self.medians[c]))
+            filled = F.coalesce(F.col(quote(c)).cast("double"), F.lit(self.fills[c]))
             std = self.stds[c]
             value = F.lit(0.0) if not std else (filled - F.lit(self.means[c])) / F.lit(std)
             out.append(value.alias(prefix + c))
@@ -154,7 +154,7 @@ class ImputeScale:
         """The same transform as a savable ``SQLTransformer`` stage adding ``prefix + feature`` columns."""
         exprs = []
         for c in self.features:
-            filled = f"COALESCE(CAST({quote(c)} AS DOUBLE), {_double(self.medians[c])})"
+            filled = f"COALESCE(CAST({quote(c)} AS DOUBLE), {_double(self.fills[c])})"
             std = self.stds[c]
             value = ("CAST(0.0 AS DOUBLE)" if not std
                      else f"(({filled}) - {_double(self.means[c])}) / {_double(std)}")
@@ -162,27 +162,34 @@ class ImputeScale:
         return SQLTransformer(statement="SELECT *, " + ", ".join(exprs) + " FROM __THIS__")
 
 
-def fit_impute_scale(df: DataFrame, features: Sequence[str], approx: bool = False) -> ImputeScale:
-    """Exact medians (the mean of the two middle values when even), then mean and population std.
+def fit_impute_scale(df: DataFrame, features: Sequence[str], approx: bool = False,
+                     fill: str = "median") -> ImputeScale:
+    """What replaces missing values of each feature, then mean and population std of the filled column.
 
-    Medians come from the bounded two-pass quantile operator; all-NULL
-    features are skipped. ``approx=True`` uses a single sketch pass instead.
+    ``fill`` is ``median`` (exact; the mean of the two middle values when even) or ``mean``.
+    Medians come from the bounded two-pass quantile operator; all-NULL features are skipped.
+    ``approx=True`` takes medians from a single sketch pass instead.
     """
     feats = list(features)
-    if approx:
+    if fill not in ("median", "mean"):
+        raise ValueError(f"fill must be 'median' or 'mean', not {fill!r}")
+    if fill == "mean":
+        row = df.agg(*[F.avg(F.col(quote(c)).cast("double")).alias(f"m{i}") for i, c in enumerate(feats)]).first()
+        fills = {c: row[f"m{i}"] for i, c in enumerate(feats)}
+    elif approx:
         row = df.agg(*[F.percentile_approx(F.col(quote(c)).cast("double"), 0.5, 100000).alias(f"m{i}")
                        for i, c in enumerate(feats)]).first()
-        medians = {c: row[f"m{i}"] for i, c in enumerate(feats)}
+        fills = {c: row[f"m{i}"] for i, c in enumerate(feats)}
     else:
-        medians = {c: q[0] for c, q in exact_quantile_columns(df, feats, [0.5]).items()}
-    kept = [c for c in feats if medians[c] is not None]
-    skipped = [c for c in feats if medians[c] is None]
+        fills = {c: q[0] for c, q in exact_quantile_columns(df, feats, [0.5]).items()}
+    kept = [c for c in feats if fills[c] is not None]
+    skipped = [c for c in feats if fills[c] is None]
     if not kept:
         return ImputeScale([], {}, {}, {}, skipped)
-    filled = [F.coalesce(F.col(quote(c)).cast("double"), F.lit(medians[c])) for c in kept]
+    filled = [F.coalesce(F.col(quote(c)).cast("double"), F.lit(fills[c])) for c in kept]
     row2 = df.agg(*[x for i, f in enumerate(filled) for x in
                     (F.avg(f).alias(f"a{i}"), F.stddev_pop(f).alias(f"s{i}"))]).first()
-    return ImputeScale(kept, {c: medians[c] for c in kept},
+    return ImputeScale(kept, {c: fills[c] for c in kept},
                        {c: row2[f"a{i}"] for i, c in enumerate(kept)},
                        {c: row2[f"s{i}"] for i, c in enumerate(kept)}, skipped)
 

@@ -16,13 +16,27 @@ from creditlens.operators import encode, history, metrics, sampling, treeshap
 def test_median_and_population_std(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0), (4, 10.0), (5, None)], "id long, x double")
     model = encode.fit_impute_scale(df, ["x"])
-    assert model.medians["x"] == pytest.approx(2.5)
+    assert model.fills["x"] == pytest.approx(2.5)
     filled = np.array([1, 2, 3, 10, 2.5])
     assert model.stds["x"] == pytest.approx(filled.std())
     out = model.transform(df, keep=["id"]).orderBy("id").collect()
     assert out[4]["x"] == pytest.approx((2.5 - filled.mean()) / filled.std())
 
 
+def test_missing_values_take_the_mean_on_request(spark):
+    df = spark.createDataFrame([(1, 1.0, None), (2, 2.0, None), (3, 9.0, None), (4, None, None)],
+                               "id long, x double, n double")
+    model = encode.fit_impute_scale(df, ["x", "n"], fill="mean")
+    filled = np.array([1, 2, 9, 4])
+    assert (model.fills, model.skipped) == ({"x": 4.0}, ["n"])
+    found = [r["x"] for r in model.transform(df, keep=["id"]).orderBy("id").collect()]
+    assert found == pytest.approx(list((filled - filled.mean()) / filled.std()))
+    staged = model.sql_stage().transform(df).orderBy("id").collect()
+    assert [r["z_x"] for r in staged] == pytest.approx(found)
+    with pytest.raises(ValueError):
+        encode.fit_impute_scale(df, ["x"], fill="mode")
+
+
 def test_constant_column_scales_to_zero_and_all_null_is_skipped(spark):
     df = spark.createDataFrame([(1, 4.0, None), (2, 4.0, None)], "id long, c double, n double")
     model = encode.fit_impute_scale(df, ["c", "n"])
