@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 
 from creditlens.operators import boosting
@@ -81,6 +83,27 @@ def test_passes_over_partitions_grow_the_same_trees(spark, made):
     assert np.allclose(continued.value, a.value)
 
 
+@pytest.mark.parametrize("merged", [16, 1])
+def test_only_splits_and_aucs_reach_the_driver(spark, made, monkeypatch, merged):
+    x, y, weight = made
+    monkeypatch.setattr(boosting, "MERGED_PARTITIONS", merged)      # 1: tasks share the features
+    settings, held = boosting.Settings(trees=3), np.arange(400) % 4 == 0
+    one, three = [boosting.bin_rows(table(spark, x, y, weight, held, parts)) for parts in (1, 3)]
+    wanted, curve = boosting.boost_until(one, settings, lambda scores: False)
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    forest, found = boosting.boost_until(three, settings, lambda scores: False)
+    assert (forest.feature == wanted.feature).all() and (forest.bin == wanted.bin).all()
+    assert np.allclose(forest.value, wanted.value) and np.allclose(found, curve)
+    assert len(sizes) >= 9 and max(sizes) < 5000
+
+
 def test_a_heavy_minimum_leaves_a_single_leaf(spark, made):
     x, y, _ = made
     model = boosting.BoostedTrees(boosting.Settings(trees=1, min_weight=1e6)).fit(table(spark, x, y))
