@@ -135,6 +135,19 @@ def test_grid_varies_every_setting_evenly():
     assert len(tuning.full_grid(tuning.VALUES)) == 64
 
 
+def test_search_prepares_each_fold_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ledger, "durable_dir", lambda spark: str(tmp_path))
+    monkeypatch.setattr(tuning.curated, "FEATURES", ["a", "b"])
+    values = np.random.default_rng(6).normal(size=(200, 3))
+    train = spark.createDataFrame([(i, int(a + c > 1), float(a), float(b)) for i, (a, b, c) in enumerate(values)],
+                                  "SK_ID_CURR long, TARGET int, a double, b double")
+    grid = [dict(trees=2, depth=2, rate=0.1, row_share=1.0, over=0.5, under=u) for u in (0.8, 0.9)]
+    fits, fit = [], tuning.encode.fit_impute_scale
+    monkeypatch.setattr(tuning.encode, "fit_impute_scale", lambda *args: fits.append(1) or fit(*args))
+    assert tuning.search(spark, train, grid, "made up").count() == 10
+    assert len(fits) == 5
+
+
 def test_search_resumes_without_fitting_again(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(ledger, "durable_dir", lambda spark: str(tmp_path))
     monkeypatch.setattr(tuning.curated, "FEATURES", ["a", "b"])
