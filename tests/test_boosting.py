@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from creditlens.operators import boosting
-from creditlens.plans import tuning
+from creditlens.plans import training, tuning
 from creditlens.sources import ledger
 
 
@@ -104,6 +105,17 @@ def test_only_splits_and_aucs_reach_the_driver(spark, made, monkeypatch, merged)
     assert len(sizes) >= 9 and max(sizes) < 5000
 
 
+def test_small_partitions_need_no_job_for_each_level(spark, made, monkeypatch):
+    x, y, weight = made
+    settings, passes, collect = boosting.Settings(trees=6), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: passes.append(1) or collect(rdd))
+    model = boosting.BoostedTrees(settings).fit(table(spark, x, y, weight, parts=3))
+    assert model.getNumTrees == 6 and len(passes) < 6
+    large = boosting.bin_rows(table(spark, x, y, weight, parts=3))
+    monkeypatch.setattr(boosting, "GATHERED_CELLS", 100)
+    assert boosting.gather(large, settings) is large
+
+
 def test_a_heavy_minimum_leaves_a_single_leaf(spark, made):
     x, y, _ = made
     model = boosting.BoostedTrees(boosting.Settings(trees=1, min_weight=1e6)).fit(table(spark, x, y))
@@ -148,6 +160,28 @@ def test_search_prepares_each_fold_once(spark, monkeypatch, tmp_path):
     assert len(fits) == 5
 
 
+def test_ratios_share_the_ranked_rows_of_a_fold(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ledger, "durable_dir", lambda spark: str(tmp_path))
+    monkeypatch.setattr(tuning.curated, "FEATURES", ["a", "b"])
+    values = np.random.default_rng(8).normal(size=(200, 3))
+    train = spark.createDataFrame([(i, int(a + c > 1.5), float(a), float(b)) for i, (a, b, c) in enumerate(values)],
+                                  "SK_ID_CURR long, TARGET int, a double, b double")
+    vectors = train.select("SK_ID_CURR", "TARGET", array_to_vector(F.array("a", "b")).alias("features"))
+
+    def drawn(rows):
+        return sorted((r["SK_ID_CURR"] or -1, r["TARGET"], *r["features"]) for r in rows.collect())
+
+    ranked = training.rank_rows(vectors, 0.6, True)
+    for over, under in ((0.4, 0.8), (0.6, 0.9), (None, 0.5), (0.4, None)):
+        assert drawn(ranked.draw(over, under) if under else training.rank_rows(vectors, 0.6, False).draw(over, under)) == \
+            drawn(training.rebalance(vectors, over, under))
+    draws, smote = [], training.sampling.smote
+    monkeypatch.setattr(training.sampling, "smote", lambda *args, **more: draws.append(1) or smote(*args, **more))
+    grid = [dict(trees=2, depth=2, rate=0.1, row_share=1.0, over=o, under=u) for o, u in ((0.4, 0.8), (0.6, 0.9))]
+    assert tuning.search(spark, train, grid, "made up").count() == 10
+    assert len(draws) == 5
+
+
 def test_search_resumes_without_fitting_again(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(ledger, "durable_dir", lambda spark: str(tmp_path))
     monkeypatch.setattr(tuning.curated, "FEATURES", ["a", "b"])
