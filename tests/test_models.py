@@ -174,3 +174,9 @@ def test_fairness_audit_covers_the_holdout(spark, folder, chain):
     assert set(totals.index) == set(model_jobs.AUDITED)
     assert (totals["n_rows"] == len(holdout)).all()
     assert totals["refused"].tolist() == pytest.approx([holdout["pred"].sum()] * len(totals))
+
+
+def test_forest_rows_are_dealt_to_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training.spread_partitions(spark.range(100), 48).rdd.getNumPartitions() == 1
+    assert training.spread_partitions(spark.range(100_000), 48).rdd.getNumPartitions() == cores
