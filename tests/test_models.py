@@ -180,3 +180,16 @@ def test_forest_rows_are_dealt_to_all_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert training.spread_partitions(spark.range(100), 48).rdd.getNumPartitions() == 1
     assert training.spread_partitions(spark.range(100_000), 48).rdd.getNumPartitions() == cores
+
+
+def test_shuffled_copies_change_one_value(spark):
+    rows = spark.range(60).selectExpr("id AS SK_ID_CURR", "0 AS TARGET", "1L AS _was",
+                                      "array(CAST(id AS DOUBLE), 7.0D, CAST(id % 2 AS DOUBLE)) AS _x")
+    copies = model_jobs.shuffled_copies(rows, ["own", "same", "half"], 2, 42).collect()
+    assert {r["feature"] for r in copies} == {"own", "half"}       # the same value everywhere changes no row
+    for r in copies:
+        own = [r["SK_ID_CURR"], 7, r["SK_ID_CURR"] % 2]
+        assert [a != b for a, b in zip(own, r["_copy"])] == [r["feature"] == n for n in ("own", "same", "half")]
+    for repeat in (0, 1):
+        moved = [r for r in copies if r["feature"] == "own" and r["repeat"] == repeat]
+        assert {r["_copy"][0] for r in moved} == {r["SK_ID_CURR"] for r in moved}
