@@ -7,7 +7,7 @@ import os
 import pytest
 
 from creditlens.operators import audit, metrics, sampling
-from creditlens.operators.quantiles import exact_quantiles
+from creditlens.operators.quantiles import exact_quantiles, numbered_column_quantiles
 from creditlens.plans import audit_jobs, audit_sql
 from creditlens.plans.model_jobs import stopping_round
 from tests.conftest import assert_same_rows, data_root, duck
@@ -73,3 +73,21 @@ def test_whole_column_quantiles_shuffle_no_values(spark):
         assert {r["column_name"]: r["quantile"] for r in found.collect()} == {"0": 499, "1": 500}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_column_quantiles_take_one_join_by_number(spark):
+    """Tables broadcast by one number take little room; by a name or by two wide numbers, a memory page each."""
+    rows = spark.range(1001).selectExpr("CAST(id AS DOUBLE) AS a", "CAST(-id AS DOUBLE) AS b", "CAST(NULL AS DOUBLE) AS c")
+    found = numbered_column_quantiles(rows, ["a", "b", "c"], [0.0, 0.25, 1.0], accuracy=100)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    assert {(r["column_no"], r["p"]): r["quantile"] for r in found.collect()} == {
+        (0, 0.0): 0, (0, 0.25): 250, (0, 1.0): 1000, (1, 0.0): -1000, (1, 0.25): -750, (1, 1.0): 0}
+
+
+def test_class_ranks_are_broadcast_by_one_number(spark):
+    rows = spark.range(1000).selectExpr("id AS k", "CAST(id % 2 AS INT) AS y")
+    ranked = sampling.class_ranks(rows, "y", "k", 42)
+    assert "shiftleft" in ranked._jdf.queryExecution().executedPlan().toString()
+    for label in (0, 1):
+        assert sorted(r["_rank"] for r in ranked.filter(f"y = {label}").collect()) == list(range(1, 501))
