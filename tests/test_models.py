@@ -193,3 +193,9 @@ def test_shuffled_copies_change_one_value(spark):
     for repeat in (0, 1):
         moved = [r for r in copies if r["feature"] == "own" and r["repeat"] == repeat]
         assert {r["_copy"][0] for r in moved} == {r["SK_ID_CURR"] for r in moved}
+
+
+def test_reports_read_the_scores_of_the_holdout(spark, folder, chain):
+    """Reports use a probability many times; computed in place, each use walks all trees."""
+    for report in (model_jobs.error_analysis, model_jobs.decision_threshold_sweep):
+        assert "UDF(" not in report(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
