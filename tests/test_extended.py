@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.functions.arithmetic import array_kurtosis
+from creditlens.operators.rollup import rollup, segmented_rollup
 from creditlens.plans import extended, history_jobs, study
 from tests.conftest import assert_same_rows, data_root, duck
 
@@ -118,3 +120,25 @@ def test_last_loan_features_equal_their_own_jobs(spark, small_dir):
     latest = extended.extended_pos(spark, small_dir).filter("feature = 'LATE_PAYMENT_SUM'").select("SK_ID_CURR", "value")
     expected = history_jobs.last_three_loans_pos(spark, small_dir).toPandas()[["SK_ID_CURR", "POS_LAST3_LATE_MONTHS_MEAN"]]
     assert_same_rows(latest, expected.set_axis(["SK_ID_CURR", "value"], axis=1), "SK_ID_CURR")
+
+
+def test_segments_are_grouped_like_masks(spark):
+    """Rows of several segments, of none, and without an owner; three segments share one variance."""
+    rows = spark.sql("SELECT IF(id % 7 = 0, NULL, id % 5) AS k, CAST(IF(id % 3 = 0, NULL, id) AS DOUBLE) AS `a b`, id AS n "
+                     "FROM range(60)")
+    spec = {"a b": ["mean", "sum", "var", "max"], "n": ["count", "min"]}
+    segments = {"LOW_": (F.col("n") < 4, spec), "EVEN_": (F.col("n") % 2 == 0, {"a b": ["sum", "mean"]}),
+                "NONE_": (F.lit(None).cast("boolean"), spec)}
+    plain = rollup(rows, "k", "ALL_", spec | {"n": ["count", "min", "mean"]}, segments)
+    grouped = segmented_rollup(rows, "k", "ALL_", spec | {"n": ["count", "min", "mean"]}, segments)
+    assert grouped.columns == plain.columns
+    assert_same_rows(grouped.fillna(-1, ["k"]), plain.fillna(-1, ["k"]).toPandas(), "k")
+    variances = [df._jdf.queryExecution().analyzed().toString().count("var_samp(") for df in (grouped, plain)]
+    assert variances[0] * 3 == variances[1]
+
+
+def test_moments_take_the_mean_once(spark):
+    """Inside a function over an array, an expression is computed for each element."""
+    row = spark.sql("SELECT array(1D, 2D, 3D, 10D) AS x").select(array_kurtosis(F.col("x")).alias("k"))
+    assert row.first()["k"] == pytest.approx(3.228)
+    assert row._jdf.queryExecution().analyzed().toString().count("aggregate(") == 4
